@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.functions import hour_start
-from accesslens.operators.view import count_if, n_rows, requests_view
+from accesslens.operators.view import REQUESTS_VIEW_SQL, count_if, n_rows, requests_view
 
 
 # Status texts the service uses when it throttles a client.
@@ -115,3 +115,48 @@ def protocol_mix_by_account(records: DataFrame) -> DataFrame:
         n_rows().alias("requests"), F.array_sort(F.collect_set("protocol")).alias("raw_variants")
     )
 
+
+
+# Reference SQL (DuckDB) of the error queries.
+ERROR_RATE_BY_OPERATION_SQL = "WITH " + REQUESTS_VIEW_SQL + """,
+a AS (SELECT operationName, count(*) AS requests, count(*) FILTER (WHERE code BETWEEN 400 AND 499) AS client_errors,
+             count(*) FILTER (WHERE code BETWEEN 500 AND 599) AS server_errors, count(*) FILTER (WHERE code IS NULL) AS invalid_status
+      FROM r GROUP BY operationName)
+SELECT *, CASE WHEN requests - invalid_status > 0 THEN (client_errors + server_errors) / (requests - invalid_status) END AS error_rate
+FROM a"""
+
+ERROR_RATE_BY_ACCOUNT_HOUR_SQL = "WITH " + REQUESTS_VIEW_SQL + """
+SELECT account, date_trunc('hour', ts) AS hour, count(*) AS requests, count(*) FILTER (WHERE error) AS errors,
+       (count(*) FILTER (WHERE error)) / count(*) AS error_rate
+FROM r WHERE ts IS NOT NULL AND code IS NOT NULL GROUP BY ALL"""
+
+STATUS_CODE_BREAKDOWN_SQL = "WITH " + REQUESTS_VIEW_SQL + """,
+a AS (SELECT folder AS category, statusCode, statusText, count(*) AS requests FROM r GROUP BY ALL)
+SELECT *, requests / sum(requests) OVER (PARTITION BY category) AS share FROM a"""
+
+THROTTLED_REQUESTS_BY_ACCOUNT_SQL = "WITH " + REQUESTS_VIEW_SQL + """,
+t AS (SELECT account, date_trunc('hour', ts) AS hour, count(*) AS n FROM r
+      WHERE trim(statusCode) = '503' OR statusText IN ('ClientThrottlingError', 'ServerBusyError') GROUP BY ALL),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY account ORDER BY hour IS NULL, n DESC, hour) AS rn FROM t) WHERE rn = 1),
+a AS (SELECT account, CAST(sum(n) AS BIGINT) AS throttled, count(hour) AS throttled_hours FROM t GROUP BY account),
+tot AS (SELECT account, count(*) AS requests FROM r GROUP BY account)
+SELECT a.account, a.throttled, tot.requests, a.throttled_hours, w.hour AS worst_hour
+FROM a JOIN tot ON a.account = tot.account JOIN w ON a.account = w.account"""
+
+RETRIED_REQUESTS_SQL = r"""WITH g AS (SELECT *, count(*) AS copies FROM access_records WHERE correlationId IS NOT NULL GROUP BY ALL)
+SELECT correlationId, CAST(sum(copies) AS BIGINT) AS "rows", count(*) AS distinct_rows,
+       list_sort(list_distinct(list(statusCode))) AS statuses,
+       list_sort(list_distinct(list(regexp_extract(blob_path, 'storageAccounts/([^/]*)', 1)))) AS accounts,
+       count(*) = 1 AS exact_repeat_only
+FROM g GROUP BY correlationId HAVING sum(copies) > 1"""
+
+CONDITIONAL_REQUEST_SHARE_SQL = "WITH " + REQUESTS_VIEW_SQL + """
+SELECT account, CASE WHEN properties.conditionsUsed IS NULL THEN 'none'
+                     ELSE trim(split_part(properties.conditionsUsed, '=', 1)) END AS condition,
+       count(*) AS requests, count(*) FILTER (WHERE trim(statusCode) IN ('304', '412')) AS not_modified
+FROM r WHERE folder IN ('read', 'write') GROUP BY ALL"""
+
+PROTOCOL_MIX_BY_ACCOUNT_SQL = "WITH " + REQUESTS_VIEW_SQL + """
+SELECT account, CASE WHEN protocol IS NULL OR upper(trim(protocol)) = '' THEN 'UNKNOWN' ELSE upper(trim(protocol)) END AS protocol_norm,
+       count(*) AS requests, list_sort(list_distinct(list(protocol))) AS raw_variants
+FROM r GROUP BY ALL"""

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accesslens.operators.view import count_if, n_rows, requests_view
+from accesslens.operators.view import REQUESTS_VIEW_SQL, count_if, n_rows, requests_view
 
 
 
@@ -100,3 +100,37 @@ def latency_model_by_operation(records: DataFrame) -> DataFrame:
         (F.col("my") - slope * F.col("mx")).alias("intercept"),
         F.when(F.col("y_lo") < F.col("y_hi"), F.col("r") * F.col("r")).alias("r2"),
     )
+
+
+# Reference SQL (DuckDB) of the latency queries. Nearest rank is spelled out
+# as the ceil(p * n)-th value of the sorted list.
+def _nearest_rank_sql(col: str, p: float) -> str:
+    return (
+        f"list_sort(list({col}) FILTER (WHERE {col} IS NOT NULL))"
+        f"[CAST(greatest(ceil({p} * count({col})), 1) AS BIGINT)]"
+    )
+
+
+LATENCY_PERCENTILES_BY_OPERATION_SQL = "WITH " + REQUESTS_VIEW_SQL + """
+SELECT folder AS category, operationName, count(durationMs) AS requests,
+       """ + _nearest_rank_sql("durationMs", 0.5) + """ AS p50,
+       """ + _nearest_rank_sql("durationMs", 0.9) + """ AS p90,
+       """ + _nearest_rank_sql("durationMs", 0.99) + """ AS p99,
+       """ + _nearest_rank_sql("properties.serverLatencyMs", 0.5) + """ AS p50_server
+FROM r GROUP BY ALL"""
+
+SERVER_VS_NETWORK_LATENCY_SQL = "WITH " + REQUESTS_VIEW_SQL + """
+SELECT account, folder AS category, count(*) AS requests, avg(durationMs) AS avg_duration,
+       avg(properties.serverLatencyMs) AS avg_server, avg(durationMs - properties.serverLatencyMs) AS avg_other,
+       count(*) FILTER (WHERE properties.serverLatencyMs > durationMs) AS server_over_total
+FROM r WHERE durationMs IS NOT NULL AND properties.serverLatencyMs IS NOT NULL GROUP BY ALL"""
+
+LATENCY_MODEL_BY_OPERATION_SQL = "WITH " + REQUESTS_VIEW_SQL + """,
+p AS (SELECT operationName, log2(properties.responseBodySize + 1) AS x, CAST(properties.serverLatencyMs AS DOUBLE) AS y
+      FROM r WHERE folder = 'read' AND operationName IS NOT NULL AND properties.serverLatencyMs IS NOT NULL
+        AND properties.responseBodySize >= 0),
+f AS (SELECT operationName, count(*) AS n, covar_pop(y, x) / var_pop(x) AS slope, avg(x) AS mx, avg(y) AS my,
+             corr(x, y) AS r, min(x) AS x_lo, max(x) AS x_hi, min(y) AS y_lo, max(y) AS y_hi
+      FROM p GROUP BY operationName)
+SELECT operationName, n, slope, my - slope * mx AS intercept, CASE WHEN y_lo < y_hi THEN r * r END AS r2
+FROM f WHERE n >= 2 AND x_lo < x_hi"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from accesslens.functions import range_end, range_start
 from accesslens.operators.latency import nearest_rank
-from accesslens.operators.view import count_if, n_rows, requests_view, sum_or_zero
+from accesslens.operators.view import REQUESTS_VIEW_SQL, count_if, n_rows, requests_view, sum_or_zero
 
 
 # Length of a full-block ranged read (4 MiB), the usual SDK download chunk.
@@ -171,3 +171,60 @@ def access_tier_advice(records: DataFrame, hot_reads: int = HOT_READS_PER_WEEK,
         .otherwise(F.lit("archive"))
     )
     return per.select("account", "object", "reads", "reads_last_week", "writes", "bytes_read", "last_read", idle_days.alias("idle_days"), tier.alias("tier"))
+
+
+# Reference SQL (DuckDB) of the object queries.
+READ_SIZE_HISTOGRAM_SQL = "WITH " + REQUESTS_VIEW_SQL + """
+SELECT operationName,
+       CASE WHEN properties.responseBodySize = 0 THEN CAST(0 AS BIGINT)
+            ELSE CAST(1 AS BIGINT) << (length(bin(properties.responseBodySize)) - 1) END AS bucket_low,
+       count(*) AS requests, CAST(sum(properties.responseBodySize) AS BIGINT) AS bytes
+FROM r WHERE folder = 'read' AND properties.responseBodySize >= 0 GROUP BY ALL"""
+
+BYTES_TRANSFERRED_BY_ACCOUNT_SQL = "WITH " + REQUESTS_VIEW_SQL + """
+SELECT account, properties.serviceType AS endpoint, count(*) AS requests,
+       CAST(coalesce(sum(properties.responseBodySize) FILTER (WHERE folder = 'read'), 0) AS BIGINT) AS bytes_read,
+       CAST(coalesce(sum(properties.requestBodySize) FILTER (WHERE folder = 'write'), 0) AS BIGINT) AS bytes_written
+FROM r GROUP BY ALL"""
+
+RANGE_READ_SIZES_SQL = "WITH " + REQUESTS_VIEW_SQL + r""",
+x AS (SELECT account, properties.downloadRange AS dr,
+             regexp_extract(properties.downloadRange, 'bytes=(\d+)-(\d+)', 1) AS s,
+             regexp_extract(properties.downloadRange, 'bytes=(\d+)-(\d+)', 2) AS e
+      FROM r WHERE folder = 'read'),
+y AS (SELECT *, dr IS NOT NULL AND s <> '' AS matched, TRY_CAST(s AS BIGINT) AS sl, TRY_CAST(e AS BIGINT) AS el FROM x)
+SELECT account, count(*) AS reads, count(*) FILTER (WHERE matched) AS ranged,
+       count(*) FILTER (WHERE dr IS NOT NULL AND NOT matched) AS unmatched,
+       avg(CAST(el - sl AS DOUBLE) + 1) FILTER (WHERE matched AND sl IS NOT NULL AND el IS NOT NULL AND el >= sl) AS avg_range_bytes,
+       count(*) FILTER (WHERE matched AND TRY_CAST(e AS DECIMAL(38, 0)) - TRY_CAST(s AS DECIMAL(38, 0)) + 1 = 4194304) AS full_4mib
+FROM y GROUP BY account"""
+
+SMALL_READ_SHARE_BY_ACCOUNT_SQL = "WITH " + REQUESTS_VIEW_SQL + """,
+x AS (SELECT account, properties.responseBodySize AS size FROM r
+      WHERE folder = 'read' AND operationName IN ('ReadFile', 'GetBlob') AND properties.responseBodySize IS NOT NULL)
+SELECT account, count(*) AS reads, count(*) FILTER (WHERE size < 65536) AS small_reads,
+       (count(*) FILTER (WHERE size < 65536)) / count(*) AS small_share,
+       list_sort(list(size))[CAST(greatest(ceil(0.5 * count(*)), 1) AS BIGINT)] AS median_size
+FROM x GROUP BY account"""
+
+TOP_OBJECTS_BY_READS_SQL = "WITH " + REQUESTS_VIEW_SQL + """,
+a AS (SELECT account, object, count(*) AS reads, CAST(coalesce(sum(properties.responseBodySize), 0) AS BIGINT) AS bytes
+      FROM r WHERE folder = 'read' AND uri IS NOT NULL GROUP BY ALL),
+k AS (SELECT *, row_number() OVER (PARTITION BY account ORDER BY reads DESC, object) AS rank FROM a)
+SELECT account, CAST(rank AS INTEGER) AS rank, object, reads, bytes FROM k WHERE rank <= 10"""
+
+APPROX_TOP_OBJECTS_SQL = "WITH " + REQUESTS_VIEW_SQL + """
+SELECT object, count(*) AS reads_estimate FROM r WHERE folder = 'read' AND uri IS NOT NULL GROUP BY object
+HAVING count(*) >= 0.001 * (SELECT count(*) FROM r WHERE folder = 'read' AND uri IS NOT NULL)"""
+
+COLD_OBJECTS_SQL = "WITH " + REQUESTS_VIEW_SQL + """,
+v AS (SELECT * FROM r WHERE ts IS NOT NULL AND uri IS NOT NULL),
+o AS (SELECT object, max(ts) FILTER (WHERE folder = 'read') AS last_read, max(ts) FILTER (WHERE folder = 'write') AS last_write,
+             count(*) FILTER (WHERE folder = 'read') AS reads, count(*) FILTER (WHERE folder = 'write') AS writes
+      FROM v GROUP BY object)
+SELECT * FROM o WHERE last_read IS NULL OR last_read < (SELECT max(ts) FROM v) - INTERVAL 7 DAY"""
+
+OBJECT_VERSION_CHURN_SQL = "WITH " + REQUESTS_VIEW_SQL + """,
+v AS (SELECT *, upper(regexp_replace(properties.etag, '^"+|"+$', '', 'g')) AS etag_norm FROM r WHERE uri IS NOT NULL)
+SELECT object, count(DISTINCT etag_norm) AS versions, count(*) AS "rows", count(*) FILTER (WHERE folder = 'write') AS writes
+FROM v WHERE etag_norm IS NOT NULL GROUP BY object"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from accesslens.functions import path_account, share_name, share_slug
-from accesslens.operators.view import requests_view
+from accesslens.operators.view import REQUESTS_VIEW_SQL, requests_view
 
 # The sender shares three diagnostic-log containers; each lands in the
 # receiver's share under logs/<category>, with the 'resourceId=' prefix of
@@ -240,3 +240,96 @@ def requests_by_location(records: DataFrame, inventory: DataFrame) -> DataFrame:
             F.countDistinct("caller").alias("callers"),
         )
     )
+
+
+# Reference SQL (DuckDB) of the provenance queries.
+_ROUTED_SQL = """routed AS (
+  SELECT *, 'logs/' || category || substr(blob_name, 12) AS receiver_path FROM (
+    SELECT *, CASE container_name WHEN 'insights-logs-storageread' THEN 'read'
+                                  WHEN 'insights-logs-storagewrite' THEN 'write'
+                                  WHEN 'insights-logs-storagedelete' THEN 'delete' END AS category
+    FROM blob_manifest
+    WHERE container_name IN ('insights-logs-storageread', 'insights-logs-storagewrite', 'insights-logs-storagedelete')
+      AND starts_with(blob_name, 'resourceId=')))"""
+
+_FLAT_SQL = """flat AS (
+  SELECT ordinal, subscription_id, CAST(i - 1 AS INTEGER) AS position, accounts[i] AS a
+  FROM (SELECT *, generate_subscripts(accounts, 1) AS i FROM account_inventory)),
+win AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY a.name ORDER BY ordinal, position) AS rn FROM flat WHERE a.name IS NOT NULL)
+  WHERE rn = 1)"""
+
+_SLUG_SQL = r"lower(regexp_replace(regexp_replace({c}, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g'), '[\s\p{{Z}}]+', '-', 'g'))"
+
+ROUTE_LOG_OBJECTS_SQL = "WITH " + _ROUTED_SQL + """
+SELECT account_name, container_name, blob_name, category, receiver_path FROM routed"""
+
+RECONCILE_MANIFEST_WITH_RECORDS_SQL = "WITH " + _ROUTED_SQL + """,
+listed AS (SELECT receiver_path AS path, CAST(sum(content_length) AS BIGINT) AS content_length FROM routed GROUP BY 1),
+present AS (SELECT blob_path AS path, count(*) AS records FROM access_records GROUP BY 1)
+SELECT coalesce(l.path, p.path) AS path,
+       CASE WHEN p.path IS NULL THEN 'no_records' ELSE 'not_listed' END AS status,
+       coalesce(p.records, 0) AS records, l.content_length
+FROM listed l FULL OUTER JOIN present p ON l.path = p.path
+WHERE l.path IS NULL OR p.path IS NULL"""
+
+MANIFEST_CATEGORY_SIZES_SQL = "WITH " + _ROUTED_SQL + r""",
+p AS (
+  SELECT *, regexp_extract(blob_name, '/y=(\d+)/m=(\d+)/d=(\d+)/', 1) AS y,
+            regexp_extract(blob_name, '/y=(\d+)/m=(\d+)/d=(\d+)/', 2) AS mo,
+            regexp_extract(blob_name, '/y=(\d+)/m=(\d+)/d=(\d+)/', 3) AS d
+  FROM routed),
+q AS (
+  SELECT *, CASE WHEN y <> '' AND greatest(length(y), length(mo), length(d)) <= 9 THEN
+    CAST(try_strptime(printf('%04d-%02d-%02d', CAST(y AS BIGINT), CAST(mo AS BIGINT), CAST(d AS BIGINT)), '%Y-%m-%d') AS DATE) END AS day
+  FROM p)
+SELECT account_name, category, day, count(*) AS blobs, CAST(sum(content_length) AS BIGINT) AS bytes, max(last_modified) AS last_modified
+FROM q WHERE day IS NOT NULL GROUP BY ALL"""
+
+EXTRACT_RESOURCE_GROUP_SQL = "WITH " + _FLAT_SQL + r"""
+SELECT ordinal, position, a.name AS name, a.id AS id, regexp_extract(a.id, '/resourceGroups/([^/]*)', 1) AS resource_group
+FROM flat"""
+
+FLATTEN_ACCOUNT_INVENTORY_SQL = "WITH " + _FLAT_SQL + """
+SELECT ordinal, subscription_id, position, a.name AS name, a.id AS id, a.location AS location, a.kind AS kind, a.sku AS sku,
+       row_number() OVER (PARTITION BY a.name ORDER BY ordinal, position) = 1 AS first_listing
+FROM flat"""
+
+RESOLVE_STORAGE_ACCOUNT_SQL = "WITH " + REQUESTS_VIEW_SQL + ", " + _FLAT_SQL + """,
+seen AS (SELECT account, count(*) AS requests FROM r GROUP BY account)
+SELECT s.account, s.requests, w.subscription_id, w.a.id AS resource_id, w.a.location AS location
+FROM seen s LEFT JOIN win w ON s.account = w.a.name"""
+
+UNKNOWN_STORAGE_ACCOUNTS_SQL = "WITH " + REQUESTS_VIEW_SQL + ", " + _FLAT_SQL + """
+SELECT account, count(*) AS requests, list_sort(list_distinct(list(container))) AS containers
+FROM r WHERE account NOT IN (SELECT a.name FROM flat WHERE a.name IS NOT NULL)
+GROUP BY account"""
+
+DUPLICATE_ACCOUNT_NAMES_SQL = "WITH " + _FLAT_SQL + """
+SELECT a.name AS name, count(*) AS listings,
+       list(subscription_id ORDER BY ordinal, position) AS subscription_ids,
+       first(subscription_id ORDER BY ordinal, position) AS winner_subscription_id
+FROM flat WHERE a.name IS NOT NULL GROUP BY a.name HAVING count(*) > 1"""
+
+LABEL_SHARE_SQL = """
+SELECT invitation_id, sender_tenant_name, slug AS sender_slug, 'adls-share-logs-from-' || slug AS share_name,
+       slug IN (SELECT container FROM access_records) AS has_logs
+FROM (SELECT *, """ + _SLUG_SQL.format(c="sender_tenant_name") + """ AS slug FROM share_invitations)"""
+
+INVITATION_FOR_CONTAINER_SQL = """WITH inv AS (
+  SELECT """ + _SLUG_SQL.format(c="sender_tenant_name") + """ AS container, invitation_id, sender_tenant_name, sent_at
+  FROM share_invitations),
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY container) AS invitations,
+         row_number() OVER (PARTITION BY container ORDER BY sent_at DESC, invitation_id) AS rn
+  FROM inv)
+SELECT c.container, c.requests, coalesce(k.invitations, 0) AS invitations, k.invitation_id, k.sender_tenant_name, k.sent_at
+FROM (SELECT container, count(*) AS requests FROM access_records GROUP BY container) c
+LEFT JOIN (SELECT * FROM ranked WHERE rn = 1) k ON c.container = k.container"""
+
+ACCOUNT_LOCATION_TRAFFIC_SQL = "WITH " + REQUESTS_VIEW_SQL + ", " + _FLAT_SQL + """
+SELECT w.a.location AS location, count(*) AS requests, count(DISTINCT r.account) AS accounts,
+       count(DISTINCT split_part(r.callerIpAddress, ':', 1)) AS callers
+FROM r LEFT JOIN win w ON r.account = w.a.name
+GROUP BY w.a.location"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from accesslens.functions import fits_layout, folder_hour, hour_start
 from accesslens.functions.json_lines import is_blank, line_field_kinds, line_reason
-from accesslens.operators.view import count_if, requests_view
+from accesslens.operators.view import REQUESTS_VIEW_SQL, count_if, requests_view
 from accesslens.schema import BLANKED_FIELDS, CATEGORY_NAMES
 
 
@@ -189,3 +189,62 @@ def file_health_report(lines: DataFrame) -> DataFrame:
             fits_layout("blob_path").alias("inside_layout"),
         )
     )
+
+
+# Reference SQL (DuckDB) of the quality checks.
+_FULL_ROW_GROUPS_SQL = "g AS (SELECT *, count(*) AS copies FROM access_records GROUP BY ALL)"
+
+DUPLICATE_RECORDS_SQL = "WITH " + _FULL_ROW_GROUPS_SQL + """
+SELECT container, blob_path, CAST(sum(copies) AS BIGINT) AS "rows", count(*) AS distinct_rows,
+       CAST(sum(copies) - count(*) AS BIGINT) AS extra_copies
+FROM g GROUP BY container, blob_path HAVING max(copies) > 1"""
+
+DEDUPE_RECORDS_SQL = "WITH " + _FULL_ROW_GROUPS_SQL + """
+SELECT container, blob_path, time, correlationId, operationName, statusCode, copies FROM g"""
+
+LATE_FILED_RECORDS_SQL = "WITH " + REQUESTS_VIEW_SQL + r""",
+f AS (
+  SELECT container, ts,
+    regexp_extract(blob_path, '/y=(\d+)/m=(\d+)/d=(\d+)/h=(\d+)/', 1) AS y,
+    regexp_extract(blob_path, '/y=(\d+)/m=(\d+)/d=(\d+)/h=(\d+)/', 2) AS mo,
+    regexp_extract(blob_path, '/y=(\d+)/m=(\d+)/d=(\d+)/h=(\d+)/', 3) AS d,
+    regexp_extract(blob_path, '/y=(\d+)/m=(\d+)/d=(\d+)/h=(\d+)/', 4) AS h
+  FROM r),
+g AS (
+  SELECT container, ts,
+    CASE WHEN y <> '' AND greatest(length(y), length(mo), length(d), length(h)) <= 9 THEN
+      try_strptime(printf('%04d-%02d-%02d %02d', CAST(y AS BIGINT), CAST(mo AS BIGINT), CAST(d AS BIGINT), CAST(h AS BIGINT)), '%Y-%m-%d %H') END AS fh
+  FROM f)
+SELECT container, CAST((epoch(fh) - epoch(date_trunc('hour', ts))) / 3600 AS BIGINT) AS lag_hours, count(*) AS records
+FROM g WHERE ts IS NOT NULL AND fh IS NOT NULL AND fh <> date_trunc('hour', ts)
+GROUP BY ALL"""
+
+UNPARSEABLE_TIMES_SQL = "WITH " + REQUESTS_VIEW_SQL + """
+SELECT container, time, count(*) AS records, min(blob_path) AS example_blob_path
+FROM r WHERE ts IS NULL GROUP BY container, time"""
+
+CATEGORY_MISMATCH_SQL = "WITH " + REQUESTS_VIEW_SQL + """,
+x AS (
+  SELECT folder, category, operationName,
+    CASE folder WHEN 'read' THEN 'StorageRead' WHEN 'write' THEN 'StorageWrite' WHEN 'delete' THEN 'StorageDelete' END AS expected,
+    CASE WHEN operationName IS NULL THEN NULL
+         WHEN starts_with(operationName, 'Delete') THEN 'delete'
+         WHEN starts_with(operationName, 'Read') OR starts_with(operationName, 'Get') OR starts_with(operationName, 'List') THEN 'read'
+         ELSE 'write' END AS op_folder
+  FROM r)
+SELECT folder, category, operationName, count(*) AS records FROM x
+WHERE category IS NULL OR expected IS NULL OR category <> expected OR (op_folder IS NOT NULL AND op_folder <> folder)
+GROUP BY ALL"""
+
+ACCOUNT_NAME_MISMATCH_SQL = "WITH " + REQUESTS_VIEW_SQL + """
+SELECT account AS path_account, properties.accountName AS record_account,
+       coalesce(lower(account) = lower(properties.accountName), false) AS case_only, count(*) AS records
+FROM r WHERE properties.accountName IS NULL OR properties.accountName <> account
+GROUP BY ALL"""
+
+MASKED_FIELD_LOSSES_SQL = "WITH " + REQUESTS_VIEW_SQL + """
+SELECT 'write' AS folder, 'downloadRange' AS field, count(*) FILTER (WHERE folder = 'write' AND properties.downloadRange IS NOT NULL) AS rows_with_value FROM r
+UNION ALL SELECT 'write', 'responseBodySize', count(*) FILTER (WHERE folder = 'write' AND properties.responseBodySize IS NOT NULL) FROM r
+UNION ALL SELECT 'delete', 'downloadRange', count(*) FILTER (WHERE folder = 'delete' AND properties.downloadRange IS NOT NULL) FROM r
+UNION ALL SELECT 'delete', 'responseBodySize', count(*) FILTER (WHERE folder = 'delete' AND properties.responseBodySize IS NOT NULL) FROM r
+UNION ALL SELECT 'delete', 'conditionsUsed', count(*) FILTER (WHERE folder = 'delete' AND properties.conditionsUsed IS NOT NULL) FROM r"""

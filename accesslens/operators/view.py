@@ -51,3 +51,32 @@ def sum_or_zero(value, cond=None) -> F.Column:
     """Sum of non-NULL ``value`` (where ``cond``), 0 when there is none."""
     v = value if cond is None else F.when(cond, value)
     return F.coalesce(F.sum(v), F.lit(0)).cast("bigint")
+
+
+# Reference SQL (DuckDB): the same derived keys as ``requests_view``, as a CTE
+# named ``r`` over the access_records view. Query statements below and in the
+# other operator modules start from it.
+EVENT_TIME_SQL = r"""CASE WHEN regexp_full_match({t}, '\d{{4}}-\d{{2}}-\d{{2}}[T ]\d{{2}}:\d{{2}}:\d{{2}}(\.\d+)?(Z|[+-]\d{{2}}:\d{{2}})?')
+  THEN try_strptime(substr({t}, 1, 10) || ' ' || substr({t}, 12, 8), '%Y-%m-%d %H:%M:%S')
+     + to_microseconds(CAST(rpad(substr(regexp_extract({t}, '\.(\d+)', 1), 1, 6), 6, '0') AS BIGINT))
+     - to_minutes(CASE WHEN regexp_matches({t}, '[+-]\d{{2}}:\d{{2}}$')
+         THEN (CASE WHEN substr({t}, -6, 1) = '-' THEN -1 ELSE 1 END)
+              * (CAST(substr({t}, -5, 2) AS BIGINT) * 60 + CAST(substr({t}, -2, 2) AS BIGINT))
+         ELSE 0 END)
+END"""
+
+REQUESTS_VIEW_SQL = r"""r AS (
+  SELECT *,
+    {ts} AS ts,
+    regexp_extract(blob_path, 'storageAccounts/([^/]*)', 1) AS account,
+    regexp_extract(blob_path, '^logs/([^/]+)', 1) AS folder,
+    CASE WHEN length(trim(callerIpAddress)) > 0 THEN
+      CASE WHEN length(trim(callerIpAddress)) - length(replace(trim(callerIpAddress), ':', '')) = 1
+           THEN split_part(trim(callerIpAddress), ':', 1) ELSE trim(callerIpAddress) END END AS address,
+    CASE WHEN regexp_full_match(trim(statusCode), '\d{{3}}') THEN CAST(trim(statusCode) AS INTEGER) END AS code,
+    coalesce(regexp_full_match(trim(statusCode), '\d{{3}}') AND CAST(CASE WHEN regexp_full_match(trim(statusCode), '\d{{3}}') THEN trim(statusCode) END AS INTEGER) >= 400, false) AS error,
+    split_part(uri, '?', 1) AS object
+  FROM access_records)""".format(ts=EVENT_TIME_SQL.format(t="time"))
+
+# The share with the most requests (smallest name on ties).
+BUSIEST_CONTAINER_SQL = "(SELECT container FROM access_records GROUP BY container ORDER BY count(*) DESC, container LIMIT 1)"

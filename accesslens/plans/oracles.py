@@ -1,8 +1,22 @@
 """Reference SQL of the queries whose result SQL can state, gathered from the
-modules that hold them (DuckDB dialect, tables as views under their names)."""
+operator modules that hold it next to each query (DuckDB dialect; the stored
+tables are views under their own names)."""
 
 from __future__ import annotations
 
+from accesslens.operators import callers, errors, latency, objects, provenance, quality, share_queries, traffic
+
+_MODULES = (share_queries, quality, provenance, traffic, callers, latency, errors, objects)
+
 
 def oracle_statements() -> dict[str, str]:
-    return {}
+    """Query name -> SQL, from every ``<NAME>_SQL`` constant of the modules."""
+    out: dict[str, str] = {}
+    for module in _MODULES:
+        for attr, value in vars(module).items():
+            if attr.endswith("_SQL") and not attr.startswith("_") and isinstance(value, str):
+                name = attr[: -len("_SQL")].lower()
+                if name in ("requests_view", "event_time", "busiest_container"):
+                    continue
+                out[name] = value
+    return out

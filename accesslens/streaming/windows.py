@@ -90,12 +90,11 @@ def current_results(spark: SparkSession, output_path: str) -> DataFrame:
 def error_alerts(current: DataFrame, rate: float = ALERT_RATE, min_requests: int = ALERT_MIN_REQUESTS) -> DataFrame:
     """Windows whose error share among requests with a valid status reaches
     ``rate`` with at least ``min_requests`` such requests; one row each."""
-    return current.where(
-        (F.col("valid_requests") >= min_requests) & (F.col("errors") / F.col("valid_requests") >= rate)
-    ).select(
+    share = F.try_divide(F.col("errors"), F.col("valid_requests"))
+    return current.where((F.col("valid_requests") >= min_requests) & (share >= rate)).select(
         "account",
         "window_start",
         F.col("valid_requests").alias("requests"),
         "errors",
-        (F.col("errors") / F.col("valid_requests")).alias("error_rate"),
+        share.alias("error_rate"),
     )
