@@ -3,12 +3,19 @@
 A share root holds ``logs/<read|write|delete>/...`` trees of JSON-lines files
 (see ``accesslens.schema.LAYOUT_REGEX``). The folder layout repeats ``m=``
 (month and minute) and is not a Hive partition scheme, so partition discovery
-is off: the scan lists files recursively in parallel and keeps only those
-whose path fits the layout, taking the category from the path.
+is off: the scan lists files recursively and keeps only those whose path fits
+the layout, taking the category from the path.
+
+Listing is the expensive part of a tree of many small hourly files. The
+account folders (``.../storageAccounts/<account>``) are found with one glob on
+the driver; Spark then lists below them in parallel (one listing task per
+group of accounts once there are more than
+``spark.sql.sources.parallelPartitionDiscovery.threshold`` of them).
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +24,31 @@ from pyspark.sql import functions as F
 from accesslens.functions.paths import layout_category
 from accesslens.schema import CATEGORIES, RAW_RECORD
 
+# Folder levels above the per-account trees, fixed by the layout.
+ACCOUNT_LEVEL = "logs/{cats}/subscriptions/*/resourceGroups/*/providers/Microsoft.Storage/storageAccounts/*"
+
+
+def _glob_escape(path: str) -> str:
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+
+
+def account_roots(spark: SparkSession, root: str, categories: Iterable[str]) -> list[str]:
+    """Account folders of the wanted categories under a share root. A missing
+    ``<root>/logs`` is an error; a missing category simply has none."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    base = jvm.org.apache.hadoop.fs.Path(root.rstrip("/"))
+    fs = base.getFileSystem(conf)
+    logs = jvm.org.apache.hadoop.fs.Path(root.rstrip("/") + "/logs")
+    if not fs.exists(logs):
+        raise FileNotFoundError(f"no logs folder under {root}")
+    cats = ",".join(c for c in CATEGORIES if c in set(categories))
+    if not cats:
+        return []
+    pattern = _glob_escape(root.rstrip("/")) + "/" + ACCOUNT_LEVEL.format(cats="{" + cats + "}")
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(pattern)) or []
+    return sorted(s.getPath().toString() for s in found if s.isDirectory())
+
 
 def scan_logs(
     spark: SparkSession,
@@ -34,15 +66,20 @@ def scan_logs(
 
     ``root`` may also be a list of roots, e.g. separate landing folders.
     """
+    wanted = [c for c in CATEGORIES if c in set(categories)]
     roots = [root] if isinstance(root, str) else list(root)
+    paths = [p for r in roots for p in account_roots(spark, r, wanted)]
     reader = spark.read.option("recursiveFileLookup", "true")
     if not infer:
         reader = reader.schema(RAW_RECORD)
-    raw = reader.json([f"{r.rstrip('/')}/logs" for r in roots])
+    if paths:
+        raw = reader.json(paths)
+    else:
+        raw = spark.createDataFrame([], RAW_RECORD).withColumn("_file", F.lit(None).cast("string"))
+        raw = raw.select(*[c for c in RAW_RECORD.names], F.struct(F.col("_file").alias("file_path")).alias("_metadata"))
     path = F.col("_metadata.file_path")
-    wanted = [c for c in CATEGORIES if c in set(categories)]
     return raw.select(
-        *[F.col(c) for c in raw.columns],
+        *[F.col(c) for c in raw.columns if c != "_metadata"],
         layout_category(path).alias("category"),
         path.alias("source_file"),
     ).where(F.col("category").isin(*wanted))
