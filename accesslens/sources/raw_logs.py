@@ -21,9 +21,15 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
 from accesslens.functions.paths import layout_category
 from accesslens.schema import CATEGORIES, RAW_RECORD
 
+# Raw text of a line the JSON reader could not read cleanly.
+CORRUPT = "_corrupt_record"
+RAW_WITH_CORRUPT = T.StructType(RAW_RECORD.fields + [T.StructField(CORRUPT, T.StringType())])
+
 # Folder levels above the per-account trees, fixed by the layout.
 ACCOUNT_LEVEL = "logs/{cats}/subscriptions/*/resourceGroups/*/providers/Microsoft.Storage/storageAccounts/*"
 
@@ -69,17 +75,31 @@ def scan_logs(
     wanted = [c for c in CATEGORIES if c in set(categories)]
     roots = [root] if isinstance(root, str) else list(root)
     paths = [p for r in roots for p in account_roots(spark, r, wanted)]
-    reader = spark.read.option("recursiveFileLookup", "true")
+    reader = spark.read.option("recursiveFileLookup", "true").option("columnNameOfCorruptRecord", CORRUPT)
     if not infer:
-        reader = reader.schema(RAW_RECORD)
+        reader = reader.schema(RAW_WITH_CORRUPT)
     if paths:
         raw = reader.json(paths)
     else:
-        raw = spark.createDataFrame([], RAW_RECORD).withColumn("_file", F.lit(None).cast("string"))
-        raw = raw.select(*[c for c in RAW_RECORD.names], F.struct(F.col("_file").alias("file_path")).alias("_metadata"))
+        raw = spark.createDataFrame([], RAW_WITH_CORRUPT).withColumn("_file", F.lit(None).cast("string"))
+        raw = raw.select(*RAW_WITH_CORRUPT.names, F.struct(F.col("_file").alias("file_path")).alias("_metadata"))
+    return tag_lines(raw).where(F.col("category").isin(*wanted))
+
+
+def tag_lines(raw: DataFrame) -> DataFrame:
+    """Blank unreadable lines and add ``category`` and ``source_file``.
+
+    The reader keeps the fields it parsed before a syntax error (a truncated
+    object yields its first fields). A line that is not valid JSON carries no
+    record, so all its fields become NULL. A line that is valid JSON but has a
+    value of the wrong type (an integer field holding text) keeps its other
+    fields. Only bad lines carry their text, so the check costs little.
+    """
     path = F.col("_metadata.file_path")
-    return raw.select(
-        *[F.col(c) for c in raw.columns if c != "_metadata"],
-        layout_category(path).alias("category"),
-        path.alias("source_file"),
-    ).where(F.col("category").isin(*wanted))
+    fields = [c for c in raw.columns if c not in ("_metadata", CORRUPT)]
+    if CORRUPT in raw.columns:
+        unreadable = F.col(CORRUPT).isNotNull() & F.try_parse_json(F.col(CORRUPT)).isNull()
+        cols = [F.when(~unreadable, F.col(c)).alias(c) for c in fields]
+    else:
+        cols = [F.col(c) for c in fields]
+    return raw.select(*cols, layout_category(path).alias("category"), path.alias("source_file"))
