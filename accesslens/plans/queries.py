@@ -238,8 +238,8 @@ def user_agent_families(spark: SparkSession, tables_dir: str) -> DataFrame:
     return callers.user_agent_families(records(spark, tables_dir))
 
 
-def caller_sessions(spark: SparkSession, tables_dir: str, gap: str = callers.DEFAULT_SESSION_GAP) -> DataFrame:
-    return callers.caller_sessions(records(spark, tables_dir), gap)
+def caller_sessions(spark: SparkSession, tables_dir: str, gap_minutes: float = callers.DEFAULT_SESSION_GAP_MINUTES) -> DataFrame:
+    return callers.caller_sessions(records(spark, tables_dir), gap_minutes)
 
 
 def new_callers_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:

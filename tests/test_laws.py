@@ -269,3 +269,28 @@ def test_json_helper_matches_python(spark, tables):
         reason = classify_text(text)
         if reason in ("ok", "bad_type", "no_time"):
             assert isinstance(json.loads(text.lstrip("﻿").rstrip("\r")), dict)
+
+
+def test_sessions_gap_boundaries(spark):
+    from accesslens.operators.callers import caller_sessions
+
+    path = (
+        "logs/read/subscriptions/s/resourceGroups/rg/providers/Microsoft.Storage/storageAccounts/acct/"
+        "blobServices/default/y=2026/m=03/d=01/h=05/m=00/f.json"
+    )
+    # One busy caller (many rows inside one chunk) and gaps of exactly 30 minutes
+    # (same session) and 30 minutes plus one microsecond (new session).
+    times = ["2026-03-01T05:00:00Z"] * 50 + [
+        "2026-03-01T05:29:59.999999Z",
+        "2026-03-01T05:59:59.999999Z",
+        "2026-03-01T06:30:00.000000Z",
+        "2026-03-01T07:00:00.000001Z",
+        "2026-03-01T07:00:00.000001+00:00",
+    ]
+    rows = [("c", path, t, "10.0.0.9:5") for t in times] + [("c", path, "2026-03-01T05:00:00Z", None)]
+    df = spark.createDataFrame(rows, "container string, blob_path string, time string, callerIpAddress string")
+    got = sorted((r.session_start.isoformat(), r.session_end.isoformat(), r.requests) for r in caller_sessions(df).collect())
+    assert got == [
+        ("2026-03-01T05:00:00", "2026-03-01T06:30:00", 53),
+        ("2026-03-01T07:00:00.000001", "2026-03-01T07:00:00.000001", 2),
+    ]
