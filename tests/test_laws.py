@@ -287,8 +287,8 @@ def test_sessions_gap_boundaries(spark):
         "2026-03-01T07:00:00.000001Z",
         "2026-03-01T07:00:00.000001+00:00",
     ]
-    rows = [("c", path, t, "10.0.0.9:5") for t in times] + [("c", path, "2026-03-01T05:00:00Z", None)]
-    df = spark.createDataFrame(rows, "container string, blob_path string, time string, callerIpAddress string")
+    rows = [("c", path, t, "10.0.0.9:5", "200", None) for t in times] + [("c", path, "2026-03-01T05:00:00Z", None, "200", None)]
+    df = spark.createDataFrame(rows, "container string, blob_path string, time string, callerIpAddress string, statusCode string, uri string")
     got = sorted((r.session_start.isoformat(), r.session_end.isoformat(), r.requests) for r in caller_sessions(df).collect())
     assert got == [
         ("2026-03-01T05:00:00", "2026-03-01T06:30:00", 53),
