@@ -283,7 +283,7 @@ def test_sessions_gap_boundaries(spark):
     times = ["2026-03-01T05:00:00Z"] * 50 + [
         "2026-03-01T05:29:59.999999Z",
         "2026-03-01T05:59:59.999999Z",
-        "2026-03-01T06:30:00.000000Z",
+        "2026-03-01T06:29:59.999999Z",
         "2026-03-01T07:00:00.000001Z",
         "2026-03-01T07:00:00.000001+00:00",
     ]
@@ -291,6 +291,6 @@ def test_sessions_gap_boundaries(spark):
     df = spark.createDataFrame(rows, "container string, blob_path string, time string, callerIpAddress string, statusCode string, uri string")
     got = sorted((r.session_start.isoformat(), r.session_end.isoformat(), r.requests) for r in caller_sessions(df).collect())
     assert got == [
-        ("2026-03-01T05:00:00", "2026-03-01T06:30:00", 53),
+        ("2026-03-01T05:00:00", "2026-03-01T06:29:59.999999", 53),
         ("2026-03-01T07:00:00.000001", "2026-03-01T07:00:00.000001", 2),
     ]
