@@ -38,11 +38,12 @@ def union_categories(read: DataFrame, write: DataFrame, delete: DataFrame) -> Da
     return conform(read).unionByName(conform(write)).unionByName(conform(delete))
 
 
-def mask_by_category(raw: DataFrame, category_col: str = "category") -> DataFrame:
+def mask_by_category(raw: DataFrame, category_col: str = "category", keep: tuple[str, ...] = ()) -> DataFrame:
     """Single-scan form of flatten + conform + union: 17 columns where each
-    field a row's category drops is NULL. Duplicates are kept."""
+    field a row's category drops is NULL (after the ``keep`` columns).
+    Duplicates are kept."""
     cat = F.col(category_col)
-    cols = []
+    cols = [F.col(k) for k in keep]
     for name, dtype in FLAT_COLUMNS:
         dropping = [c for c, fields in BLANKED_FIELDS.items() if name in fields]
         value = _field(name)

@@ -14,7 +14,7 @@ def oracle_statements() -> dict[str, str]:
     out: dict[str, str] = {}
     for module in _MODULES:
         for attr, value in vars(module).items():
-            if attr.endswith("_SQL") and not attr.startswith("_") and isinstance(value, str):
+            if attr.endswith("_SQL") and not attr.startswith("_") and isinstance(value, str) and attr.isupper():
                 name = attr[: -len("_SQL")].lower()
                 if name in ("requests_view", "event_time", "busiest_container"):
                     continue

@@ -366,3 +366,35 @@ def sample_requests_by_operation(
     from accesslens.operators import sampling
 
     return sampling.sample_requests_by_operation(records(spark, tables_dir), fraction, minimum, seed)
+
+
+# Per-record derivations of the share table -----------------------------------
+
+
+def _derived(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return share_queries.time_and_range_columns(records(spark, tables_dir))
+
+
+def parse_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request time text and the UTC instant parsed from it."""
+    return _derived(spark, tables_dir).select("container", "blob_path", "time", "timestamp")
+
+
+def extract_range_start(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start of the first complete byte range of each read's download range."""
+    return _derived(spark, tables_dir).select("container", "blob_path", "downloadRange", "rangeStart")
+
+
+def extract_range_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """End of the first complete byte range of each read's download range."""
+    return _derived(spark, tables_dir).select("container", "blob_path", "downloadRange", "rangeEnd")
+
+
+def derive_date_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """UTC year, month and day of each request time."""
+    return _derived(spark, tables_dir).select("container", "blob_path", "timestamp", "year", "month", "day")
+
+
+def derive_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """UTC hour of each request time."""
+    return _derived(spark, tables_dir).select("container", "blob_path", "timestamp", "hour")

@@ -96,6 +96,10 @@ def tag_lines(raw: DataFrame) -> DataFrame:
     fields. Only bad lines carry their text, so the check costs little.
     """
     path = F.col("_metadata.file_path")
+    if "category" in raw.columns:
+        # An inferred schema can carry the record's own category field; the
+        # category of a line is the one its folder names.
+        raw = raw.withColumnRenamed("category", "recordCategory")
     fields = [c for c in raw.columns if c not in ("_metadata", CORRUPT)]
     if CORRUPT in raw.columns:
         unreadable = F.col(CORRUPT).isNotNull() & F.try_parse_json(F.col(CORRUPT)).isNull()
