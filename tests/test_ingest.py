@@ -181,3 +181,17 @@ def test_table_filter_is_pushed_to_the_scan(spark, tree, tmp_dir):
     assert "PushedFilters: [IsNotNull(operationName), EqualTo(operationName,AppendFile)]" in plan
     pruned = out.where((F.col("day") == 1) & (F.col("hour") == 5))._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in pruned and "(day#" in pruned
+
+
+def test_merge_keeps_and_extends_the_default_partition(spark, tmp_dir):
+    old = os.path.join(tmp_dir, "old")
+    write_file(old, rel("read", 1, 5), [record("2026-03-01T05:10:00Z", "ReadFile"), record("not-a-time", "ReadFile")])
+    write_file(old, rel("read", 2, 5), [record("2026-03-02T05:10:00Z", "ReadFile")])
+    ingest_share(spark, old, "t_merge_null", os.path.join(tmp_dir, "table"))
+    new = os.path.join(tmp_dir, "new")
+    write_file(new, rel("read", 3, 5), [record("", "GetBlob"), record("2026-03-01T05:59:00Z", "GetBlob")])
+    out = refresh_changed_hours(spark, new, "t_merge_null")
+    got = sorted(((r.operationName, r.day, r.hour) for r in out.collect()), key=repr)
+    assert got == sorted(
+        [("ReadFile", 1, 5), ("ReadFile", None, None), ("ReadFile", 2, 5), ("GetBlob", None, None), ("GetBlob", 1, 5)], key=repr
+    )
