@@ -18,6 +18,7 @@ from accesslens.functions.fields import (
 )
 from accesslens.functions.paths import (
     fits_layout,
+    folder_day,
     folder_hour,
     folder_tuple,
     layout_category,
@@ -35,6 +36,7 @@ __all__ = [
     "caller_subnet",
     "event_time",
     "fits_layout",
+    "folder_day",
     "folder_hour",
     "folder_tuple",
     "hour_start",

@@ -53,6 +53,18 @@ def folder_hour(path: Column | str) -> Column:
     )
 
 
+def folder_day(path: Column | str) -> Column:
+    """The date named by the first y=, m=, d= folders; NULL if invalid."""
+    p = as_col(path)
+    pattern = r"/y=(\d+)/m=(\d+)/d=(\d+)/"
+    parts = [F.regexp_extract(p, pattern, i) for i in range(1, 4)]
+    found = F.length(parts[0]) > 0
+    small = F.greatest(*[F.length(x) for x in parts]) <= 9
+    y, mo, d = [x.try_cast("int") for x in parts]
+    stamp = F.try_make_timestamp(y, mo, d, F.lit(0), F.lit(0), F.lit(0).cast("decimal(16,6)"), F.lit("UTC"))
+    return F.when(found & small, F.to_date(stamp))
+
+
 def folder_tuple(path: Column | str) -> Column:
     """The text of the first y=/m=/d=/h= folders, e.g. 'y=2026/m=03/d=01/h=05'."""
     return F.regexp_extract(as_col(path), r"(y=[^/]*/m=[^/]*/d=[^/]*/h=[^/]*)/", 1)

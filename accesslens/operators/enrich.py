@@ -44,17 +44,6 @@ def to_share_table(flat: DataFrame, strict: bool = False) -> DataFrame:
     return with_time_parts(with_byte_range(with_timestamp(flat, strict))).select(*TABLE_NAMES)
 
 
-def share_table_of_records(records: DataFrame) -> DataFrame:
-    """The share-table rows of a records frame that already has one column
-    per raw field (``properties`` nested) and the file's ``blob_path``: the
-    category comes from the path, as in the ingest."""
-    from accesslens.functions import log_folder
-    from accesslens.operators.normalize import mask_by_category
-
-    tagged = records.withColumn("_folder", log_folder("blob_path"))
-    return to_share_table(mask_by_category(tagged, "_folder"))
-
-
 def records_with_share_columns(records: DataFrame) -> DataFrame:
     """``container`` and ``blob_path`` next to the 24 share-table columns of
     a records frame (category from the path, as in the ingest)."""

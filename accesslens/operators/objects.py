@@ -228,3 +228,34 @@ OBJECT_VERSION_CHURN_SQL = "WITH " + REQUESTS_VIEW_SQL + """,
 v AS (SELECT *, upper(regexp_replace(properties.etag, '^"+|"+$', '', 'g')) AS etag_norm FROM r WHERE uri IS NOT NULL)
 SELECT object, count(DISTINCT etag_norm) AS versions, count(*) AS "rows", count(*) FILTER (WHERE folder = 'write') AS writes
 FROM v WHERE etag_norm IS NOT NULL GROUP BY object"""
+
+
+# Write operations that carry data in their request body.
+DATA_WRITE_OPERATIONS = ("AppendFile", "PutBlock", "PutBlob", "FlushFile")
+
+
+def small_write_share_by_account(records: DataFrame, threshold: int = SMALL_READ_BYTES) -> DataFrame:
+    """Share of small data writes per account: append, block and blob uploads
+    whose request body is below ``threshold`` bytes, with the nearest-rank
+    median write size. Many small appends mean many billed transactions and
+    small files downstream, so batching writes is the usual advice."""
+    size = F.col("properties.requestBodySize")
+    v = requests_view(records).where(
+        (F.col("folder") == "write") & F.col("operationName").isin(*DATA_WRITE_OPERATIONS) & size.isNotNull()
+    )
+    return (
+        v.select("account", size.alias("size"))
+        .groupBy("account")
+        .agg(n_rows().alias("writes"), count_if(F.col("size") < threshold).alias("small_writes"), nearest_rank("size", 0.5).alias("median_size"))
+        .select("account", "writes", "small_writes", (F.col("small_writes") / F.col("writes")).alias("small_share"), "median_size")
+    )
+
+
+SMALL_WRITE_SHARE_BY_ACCOUNT_SQL = "WITH " + REQUESTS_VIEW_SQL + """,
+x AS (SELECT account, properties.requestBodySize AS size FROM r
+      WHERE folder = 'write' AND operationName IN ('AppendFile', 'PutBlock', 'PutBlob', 'FlushFile')
+        AND properties.requestBodySize IS NOT NULL)
+SELECT account, count(*) AS writes, count(*) FILTER (WHERE size < 65536) AS small_writes,
+       (count(*) FILTER (WHERE size < 65536)) / count(*) AS small_share,
+       list_sort(list(size))[CAST(greatest(ceil(0.5 * count(*)), 1) AS BIGINT)] AS median_size
+FROM x GROUP BY account"""

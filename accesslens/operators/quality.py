@@ -248,3 +248,39 @@ UNION ALL SELECT 'write', 'responseBodySize', count(*) FILTER (WHERE folder = 'w
 UNION ALL SELECT 'delete', 'downloadRange', count(*) FILTER (WHERE folder = 'delete' AND properties.downloadRange IS NOT NULL) FROM r
 UNION ALL SELECT 'delete', 'responseBodySize', count(*) FILTER (WHERE folder = 'delete' AND properties.responseBodySize IS NOT NULL) FROM r
 UNION ALL SELECT 'delete', 'conditionsUsed', count(*) FILTER (WHERE folder = 'delete' AND properties.conditionsUsed IS NOT NULL) FROM r"""
+
+
+def share_schema_drift(lines: DataFrame) -> DataFrame:
+    """Per share and day (named by the file's y=/m=/d= folders), the field
+    paths of its raw JSON-object lines that appear for the first time
+    ('new_field') or show a JSON kind not seen on an earlier day
+    ('new_kind'), with the number of lines carrying them that day. A change
+    of a sender's log schema is seen before it breaks the fixed read schema.
+    The first day of a share sets the baseline and is not reported.
+
+    Per-line facts come from the batched JSON helper; everything after is an
+    aggregation to one row per (share, day, field, kind) and windows over
+    those few rows.
+    """
+    from pyspark.sql import Window
+
+    from accesslens.functions import folder_day
+
+    facts = lines.select(
+        "container", folder_day("blob_path").alias("day"), F.explode(line_field_kinds(F.col("line"))).alias("f")
+    ).where(F.col("day").isNotNull())
+    per_day = facts.groupBy("container", "day", F.col("f.field").alias("field"), F.col("f.kind").alias("kind")).agg(
+        F.count(F.lit(1)).alias("lines")
+    )
+    first_of_kind = F.min("day").over(Window.partitionBy("container", "field", "kind"))
+    first_of_field = F.min("day").over(Window.partitionBy("container", "field"))
+    first_of_share = F.min("day").over(Window.partitionBy("container"))
+    marked = per_day.select("*", first_of_kind.alias("_k"), first_of_field.alias("_f"), first_of_share.alias("_s"))
+    return marked.where((F.col("day") == F.col("_k")) & (F.col("day") > F.col("_s"))).select(
+        "container",
+        "day",
+        "field",
+        "kind",
+        F.when(F.col("day") == F.col("_f"), F.lit("new_field")).otherwise(F.lit("new_kind")).alias("change"),
+        "lines",
+    )

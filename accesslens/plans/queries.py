@@ -398,3 +398,14 @@ def derive_date_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def derive_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """UTC hour of each request time."""
     return _derived(spark, tables_dir).select("container", "blob_path", "timestamp", "hour")
+
+
+# Added analyses ----------------------------------------------------------------
+
+
+def small_write_share_by_account(spark: SparkSession, tables_dir: str, threshold: int = objects.SMALL_READ_BYTES) -> DataFrame:
+    return objects.small_write_share_by_account(records(spark, tables_dir), threshold)
+
+
+def share_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.share_schema_drift(read_table(spark, tables_dir, "log_lines"))

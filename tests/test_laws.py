@@ -278,8 +278,9 @@ def test_sessions_gap_boundaries(spark):
         "logs/read/subscriptions/s/resourceGroups/rg/providers/Microsoft.Storage/storageAccounts/acct/"
         "blobServices/default/y=2026/m=03/d=01/h=05/m=00/f.json"
     )
-    # One busy caller (many rows inside one chunk) and gaps of exactly 30 minutes
-    # (same session) and 30 minutes plus one microsecond (new session).
+    # Requests made up for the test: one busy caller (many rows inside one
+    # chunk) and gaps of exactly 30 minutes (same session) and 30 minutes plus
+    # one microsecond (new session).
     times = ["2026-03-01T05:00:00Z"] * 50 + [
         "2026-03-01T05:29:59.999999Z",
         "2026-03-01T05:59:59.999999Z",
@@ -294,3 +295,30 @@ def test_sessions_gap_boundaries(spark):
         ("2026-03-01T05:00:00", "2026-03-01T06:29:59.999999", 53),
         ("2026-03-01T07:00:00.000001", "2026-03-01T07:00:00.000001", 2),
     ]
+
+
+def test_schema_drift_brute_force(spark, tables):
+    import datetime as dt
+
+    first_kind, first_field, first_share, per_day = {}, {}, {}, collections.Counter()
+    for row in _lines(tables):
+        m = re.search(r"/y=([0-9]+)/m=([0-9]+)/d=([0-9]+)/", row["blob_path"])
+        if not m or max(len(g) for g in m.groups()) > 9:
+            continue
+        try:
+            day = dt.date(*(int(g) for g in m.groups()))
+        except ValueError:
+            continue
+        for fk in field_kinds_of_text(row["line"]) or []:
+            c, f, k = row["container"], fk["field"], fk["kind"]
+            per_day[(c, day, f, k)] += 1
+            first_kind[(c, f, k)] = min(first_kind.get((c, f, k), day), day)
+            first_field[(c, f)] = min(first_field.get((c, f), day), day)
+            first_share[c] = min(first_share.get(c, day), day)
+    expected = {
+        (c, d, f, k): ("new_field" if d == first_field[(c, f)] else "new_kind", n)
+        for (c, d, f, k), n in per_day.items()
+        if d == first_kind[(c, f, k)] and d > first_share[c]
+    }
+    got = {(r.container, r.day, r.field, r.kind): (r.change, r.lines) for r in q.share_schema_drift(spark, tables).collect()}
+    assert got == expected
