@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.operators import callers, errors, latency, objects, provenance, quality, share_queries, traffic
-from accesslens.sources.tables import read_table
+from accesslens.session import apply_job_settings
+from accesslens.sources.tables import read_table as _read_table
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A stored table, with the session pinned to the job settings (UTC)
+    first: days and hours of request times are UTC days and hours."""
+    apply_job_settings(spark)
+    return _read_table(spark, tables_dir, name)
 
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
