@@ -24,8 +24,8 @@ def sample_requests_by_operation(records: DataFrame, fraction: float = 0.01, min
     keyed = records.withColumn("_u", F.rand(seed)).withColumn("_op", F.col("operationName"))
     sizes = records.groupBy(F.col("operationName").alias("_op")).agg(F.count(F.lit(1)).alias("_n"))
     target = F.greatest(F.least(F.col("_n"), F.lit(minimum)), F.round(F.col("_n") * fraction)).cast("bigint")
-    # One row per operation name: a bounded broadcast.
-    joined = keyed.join(F.broadcast(sizes.withColumn("_target", target)), keyed["_op"].eqNullSafe(sizes["_op"])).drop(sizes["_op"])
+    # One row per operation name; AQE broadcasts it when it is small.
+    joined = keyed.join(sizes.withColumn("_target", target), keyed["_op"].eqNullSafe(sizes["_op"])).drop(sizes["_op"])
     small = joined.where(F.col("_n") <= EXACT_STRATUM_ROWS)
     rank = F.row_number().over(Window.partitionBy("_op").orderBy("_u"))
     small_pick = small.withColumn("_r", rank).where(F.col("_r") <= F.col("_target")).drop("_r")
