@@ -40,14 +40,14 @@ def _glob_escape(path: str) -> str:
 
 def account_roots(spark: SparkSession, root: str, categories: Iterable[str]) -> list[str]:
     """Account folders of the wanted categories under a share root. A missing
-    ``<root>/logs`` is an error; a missing category simply has none."""
+    share root is an error; a root without a ``logs`` folder, or without some
+    category, simply has none there."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     base = jvm.org.apache.hadoop.fs.Path(root.rstrip("/"))
     fs = base.getFileSystem(conf)
-    logs = jvm.org.apache.hadoop.fs.Path(root.rstrip("/") + "/logs")
-    if not fs.exists(logs):
-        raise FileNotFoundError(f"no logs folder under {root}")
+    if not fs.exists(base):
+        raise FileNotFoundError(f"no share root {root}")
     cats = ",".join(c for c in CATEGORIES if c in set(categories))
     if not cats:
         return []
@@ -67,7 +67,7 @@ def scan_logs(
     Returns the raw record columns plus ``category`` (the folder after
     ``logs/``) and ``source_file``. Files outside the layout and categories not
     asked for are left out; a category without files simply gives no rows, a
-    missing ``<root>/logs`` is an error. With ``infer`` the field types are
+    missing share root is an error. With ``infer`` the field types are
     discovered from the data instead of the fixed schema (an extra pass).
 
     ``root`` may also be a list of roots, e.g. separate landing folders.

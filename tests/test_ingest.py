@@ -195,3 +195,14 @@ def test_merge_keeps_and_extends_the_default_partition(spark, tmp_dir):
     assert got == sorted(
         [("ReadFile", 1, 5), ("ReadFile", None, None), ("ReadFile", 2, 5), ("GetBlob", None, None), ("GetBlob", 1, 5)], key=repr
     )
+
+
+def test_share_without_layout_files_gets_an_empty_table(spark, tmp_dir):
+    root = os.path.join(tmp_dir, "no_layout")
+    write_file(root, "logs/metrics/x/f.json", [record("2026-03-01T05:00:00Z", "Metric")])
+    write_file(root, "other/f.json", [record("2026-03-01T05:00:00Z", "Other")])
+    out = ingest_share(spark, root, "t_empty", os.path.join(tmp_dir, "table"))
+    assert out.columns == list(TABLE_NAMES) and out.count() == 0
+    bare = os.path.join(tmp_dir, "bare")
+    write_file(bare, "other/f.json", [record("2026-03-01T05:00:00Z", "Other")])
+    assert ingest_share(spark, bare, "t_bare", os.path.join(tmp_dir, "table2")).count() == 0
