@@ -20,11 +20,13 @@ def nearest_rank(col: str, p: float) -> F.Column:
 def latency_percentiles_by_operation(records: DataFrame) -> DataFrame:
     """p50/p90/p99 of durationMs and p50 of server latency per category
     folder and operation."""
+    # Every measure is over rows with a duration; the server percentile
+    # further needs a server time.
     v = requests_view(records).select(
         F.col("folder").alias("category"),
         "operationName",
         "durationMs",
-        F.col("properties.serverLatencyMs").alias("server"),
+        F.when(F.col("durationMs").isNotNull(), F.col("properties.serverLatencyMs")).alias("server"),
     )
     return v.groupBy("category", "operationName").agg(
         F.count("durationMs").alias("requests"),
@@ -116,7 +118,7 @@ SELECT folder AS category, operationName, count(durationMs) AS requests,
        """ + _nearest_rank_sql("durationMs", 0.5) + """ AS p50,
        """ + _nearest_rank_sql("durationMs", 0.9) + """ AS p90,
        """ + _nearest_rank_sql("durationMs", 0.99) + """ AS p99,
-       """ + _nearest_rank_sql("properties.serverLatencyMs", 0.5) + """ AS p50_server
+       """ + _nearest_rank_sql("CASE WHEN durationMs IS NOT NULL THEN properties.serverLatencyMs END", 0.5) + """ AS p50_server
 FROM r GROUP BY ALL"""
 
 SERVER_VS_NETWORK_LATENCY_SQL = "WITH " + REQUESTS_VIEW_SQL + """

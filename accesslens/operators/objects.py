@@ -88,7 +88,7 @@ def top_objects_by_reads(records: DataFrame, k: int = 10) -> DataFrame:
     """Each account's k most-read objects (ties by object)."""
     v = _reads(records).where(F.col("uri").isNotNull())
     per = v.groupBy("account", "object").agg(
-        n_rows().alias("reads"), sum_or_zero(F.col("properties.responseBodySize")).alias("bytes")
+        n_rows().alias("reads"), F.sum("properties.responseBodySize").alias("bytes")
     )
     rank = F.row_number().over(Window.partitionBy("account").orderBy(F.desc("reads"), "object"))
     return per.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k).select(
@@ -208,7 +208,7 @@ SELECT account, count(*) AS reads, count(*) FILTER (WHERE size < 65536) AS small
 FROM x GROUP BY account"""
 
 TOP_OBJECTS_BY_READS_SQL = "WITH " + REQUESTS_VIEW_SQL + """,
-a AS (SELECT account, object, count(*) AS reads, CAST(coalesce(sum(properties.responseBodySize), 0) AS BIGINT) AS bytes
+a AS (SELECT account, object, count(*) AS reads, CAST(sum(properties.responseBodySize) AS BIGINT) AS bytes
       FROM r WHERE folder = 'read' AND uri IS NOT NULL GROUP BY ALL),
 k AS (SELECT *, row_number() OVER (PARTITION BY account ORDER BY reads DESC, object) AS rank FROM a)
 SELECT account, CAST(rank AS INTEGER) AS rank, object, reads, bytes FROM k WHERE rank <= 10"""
