@@ -48,14 +48,16 @@ def _assign(points: DataFrame, centroids: list[list[float]]) -> DataFrame:
     return points.withColumn("cluster", best["i"].cast("int")).withColumn("_d2", best["d"])
 
 
-def kmeans_fixed_point(spark: SparkSession, points: DataFrame, k: int = 4, seed: int = 7, max_rounds: int = 100) -> tuple[DataFrame, list[list[float]]]:
+def kmeans_fixed_point(spark: SparkSession, points: DataFrame, k: int = 4, seed: int = 7, max_rounds: int = 1000) -> tuple[DataFrame, list[list[float]]]:
     """Lloyd iterations until the assignment no longer changes.
 
     Starts from Spark ML's k-means|| centres, then alternates assignment and
     mean updates (each a Spark job over the points; only k centroids reach
     the driver). An empty cluster is reseeded with the point farthest from
     its centroid. The result is a fixed point: every centroid is the mean of
-    its members and every point is nearest to its own centroid.
+    its members and every point is nearest to its own centroid; a run that
+    does not get there within ``max_rounds`` fails instead of returning a
+    partial result.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -93,7 +95,7 @@ def kmeans_fixed_point(spark: SparkSession, points: DataFrame, k: int = 4, seed:
                 return assigned, new
         previous = labels.withColumnRenamed("cluster", "_prev")
         centroids = new
-    return _assign(pts, centroids), centroids
+    raise RuntimeError(f"k-means did not reach a fixed point in {max_rounds} rounds")
 
 
 def account_traffic_clusters(spark: SparkSession, records: DataFrame, k: int = 4) -> DataFrame:
