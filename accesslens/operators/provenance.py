@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from accesslens.functions import path_account, share_name, share_slug
+from accesslens.functions import folder_day, path_account, share_name, share_slug
 from accesslens.operators.view import REQUESTS_VIEW_SQL, requests_view
 
 # The sender shares three diagnostic-log containers; each lands in the
@@ -71,16 +71,7 @@ def manifest_category_sizes(manifest: DataFrame) -> DataFrame:
     """Stored request-log volume per sender account, category and day named
     by the blob's y=/m=/d= folders."""
     routed = routed_blobs(manifest)
-    pattern = r"/y=(\d+)/m=(\d+)/d=(\d+)/"
-    parts = [F.regexp_extract("blob_name", pattern, i) for i in (1, 2, 3)]
-    small = F.greatest(*[F.length(p) for p in parts]) <= 9
-    day = F.when(
-        small & (F.length(parts[0]) > 0),
-        F.try_make_timestamp(
-            parts[0].cast("int"), parts[1].cast("int"), parts[2].cast("int"),
-            F.lit(0), F.lit(0), F.lit(0).cast("decimal(16,6)"), F.lit("UTC"),
-        ).cast("date"),
-    )
+    day = folder_day("blob_name")
     return (
         routed.withColumn("day", day)
         .where(F.col("day").isNotNull())
