@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.functions import fits_layout, folder_hour, hour_start
-from accesslens.functions.json_lines import is_blank, line_field_kinds, line_reason
+from accesslens.functions.json_lines import line_field_kinds, line_reason
 from accesslens.operators.view import REQUESTS_VIEW_SQL, count_if, requests_view
 from accesslens.schema import BLANKED_FIELDS, CATEGORY_NAMES
 

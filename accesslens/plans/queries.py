@@ -95,6 +95,23 @@ def dedupe_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.dedupe_summary(quality.dedupe_records(records(spark, tables_dir)))
 
 
+def write_deduplicated_records(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+    """Write each distinct access record once, with the input's columns, as
+    Parquet at ``path``; returns the written table."""
+    recs = records(spark, tables_dir)
+    quality.dedupe_records(recs).select(*recs.columns).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def quarantine_lines(spark: SparkSession, tables_dir: str, quarantine_path: str) -> DataFrame:
+    """Write every raw line that fails validation, with its text and reason,
+    as Parquet at ``quarantine_path``; return the good lines inside the
+    request-log layout, ready for ingest."""
+    bad, good = quality.split_quarantine(read_table(spark, tables_dir, "log_lines"))
+    bad.write.mode("overwrite").parquet(quarantine_path)
+    return good
+
+
 def late_filed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.late_filed_records(records(spark, tables_dir))
 

@@ -322,3 +322,17 @@ def test_schema_drift_brute_force(spark, tables):
     }
     got = {(r.container, r.day, r.field, r.kind): (r.change, r.lines) for r in q.share_schema_drift(spark, tables).collect()}
     assert got == expected
+
+
+def test_deduplicated_table_and_quarantine_table(spark, tables, tmp_dir):
+    deduped = q.write_deduplicated_records(spark, tables, os.path.join(tmp_dir, "dedup"))
+    con = duck(tables)
+    assert deduped.columns == [d[0] for d in con.execute("SELECT * FROM access_records LIMIT 0").description]
+    assert deduped.count() == con.execute("SELECT count(*) FROM (SELECT DISTINCT * FROM access_records)").fetchone()[0]
+    good = q.quarantine_lines(spark, tables, os.path.join(tmp_dir, "quarantine"))
+    bad = spark.read.parquet(os.path.join(tmp_dir, "quarantine"))
+    reasons = collections.Counter(classify_text(r["line"]) for r in _lines(tables))
+    assert bad.count() == sum(n for k, n in reasons.items() if k not in ("ok", "blank"))
+    assert bad.where("line IS NULL").count() == 0
+    expected_good = sum(1 for r in _lines(tables) if classify_text(r["line"]) == "ok" and LAYOUT.fullmatch(r["blob_path"]))
+    assert good.count() == expected_good
