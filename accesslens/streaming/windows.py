@@ -58,6 +58,11 @@ def _upsert_batch(output_path: str):
     return write
 
 
+# State store for the windowed counts: RocksDB keeps large state off the JVM
+# heap and checkpoints it incrementally.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def start_window_stream(
     spark: SparkSession,
     source: DataFrame,
@@ -66,8 +71,16 @@ def start_window_stream(
     window: str = WINDOW,
     available_now: bool = True,
     processing_time: str | None = None,
+    state_store: str | None = ROCKSDB_STATE_STORE,
 ) -> StreamingQuery:
-    """Start (or resume) the windowed counts of a streaming record frame."""
+    """Start (or resume) the windowed counts of a streaming record frame.
+
+    The state store provider is fixed by a query's first run (a restart
+    keeps the one in its checkpoint); ``state_store=None`` leaves the
+    session's choice.
+    """
+    if state_store:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", state_store)
     writer = (
         windowed_request_counts(source, window)
         .writeStream.outputMode("update")
