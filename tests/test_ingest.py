@@ -206,3 +206,25 @@ def test_share_without_layout_files_gets_an_empty_table(spark, tmp_dir):
     bare = os.path.join(tmp_dir, "bare")
     write_file(bare, "other/f.json", [record("2026-03-01T05:00:00Z", "Other")])
     assert ingest_share(spark, bare, "t_bare", os.path.join(tmp_dir, "table2")).count() == 0
+
+
+def test_all_shares_same_schema_and_failures_stay_local(spark, tmp_dir):
+    from accesslens.plans.ingest import ingest_all_shares
+
+    a = os.path.join(tmp_dir, "a")
+    b = os.path.join(tmp_dir, "b")
+    write_file(a, rel("read", 1, 5), [record("2026-03-01T05:10:00Z", "ReadFile")])
+    write_file(b, rel("write", 2, 6), [record("2026-03-02T06:00:00Z", "AppendFile"), "{broken"])
+    base = os.path.join(tmp_dir, "tables")
+    out, failures = ingest_all_shares(spark, {"Share A": a, "share-b": b}, base)
+    assert failures == {}
+    assert out.columns == ["share_table"] + list(TABLE_NAMES)
+    assert sorted(((r.share_table, r.operationName) for r in out.collect()), key=repr) == sorted(
+        [("logs_Share_A", "ReadFile"), ("logs_share_b", "AppendFile"), ("logs_share_b", None)], key=repr
+    )
+    assert spark.table("logs_Share_A").schema == spark.table("logs_share_b").schema
+    # A share whose raw tree is gone fails alone; the other table is rewritten.
+    out2, failures2 = ingest_all_shares(spark, {"Share A": a, "share-b": os.path.join(tmp_dir, "gone")}, base)
+    assert list(failures2) == ["share-b"]
+    assert [r.share_table for r in out2.collect()] == ["logs_Share_A"]
+    assert spark.table("logs_share_b").count() == 2
