@@ -60,7 +60,8 @@ def range_read_sizes(records: DataFrame) -> DataFrame:
     s_long, e_long = s_txt.try_cast("bigint"), e_txt.try_cast("bigint")
     fits = matched & s_long.isNotNull() & e_long.isNotNull() & (e_long >= s_long)
     length = (e_long - s_long).cast("double") + 1
-    exact_len = e_txt.try_cast("decimal(38,0)") - s_txt.try_cast("decimal(38,0)") + 1
+    # Exact length of any match, NULL (not an error) beyond 38 digits.
+    exact_len = F.try_add(F.try_subtract(e_txt.try_cast("decimal(38,0)"), s_txt.try_cast("decimal(38,0)")), F.lit(1))
     v = _reads(records)
     return v.groupBy("account").agg(
         n_rows().alias("reads"),

@@ -228,3 +228,27 @@ def test_all_shares_same_schema_and_failures_stay_local(spark, tmp_dir):
     assert list(failures2) == ["share-b"]
     assert [r.share_table for r in out2.collect()] == ["logs_Share_A"]
     assert spark.table("logs_share_b").count() == 2
+
+
+def test_strict_mode_fails_before_replacing_the_table(spark, tmp_dir):
+    good = os.path.join(tmp_dir, "good")
+    write_file(good, rel("read", 1, 5), [record("2026-03-01T05:10:00Z", "ReadFile")])
+    path = os.path.join(tmp_dir, "table")
+    ingest_share(spark, good, "t_strict", path, strict=True)
+    bad = os.path.join(tmp_dir, "bad")
+    write_file(bad, rel("read", 2, 5), [record("03/04/2026 10:11:12", "ReadFile")])
+    with pytest.raises(Exception, match="unparseable request time"):
+        ingest_share(spark, bad, "t_strict", path, strict=True)
+    assert [r.operationName for r in spark.read.parquet(path).collect()] == ["ReadFile"]
+
+
+def test_huge_range_bounds_do_not_fail(spark):
+    from accesslens.operators.objects import range_read_sizes
+
+    path = rel("read", 1, 5)
+    rows = [("c", path, {"downloadRange": "bytes=0-" + "9" * 38}), ("c", path, {"downloadRange": "bytes=0-4194303"}), ("c", path, {"downloadRange": "bytes=" + "9" * 40 + "-1"})]
+    df = spark.createDataFrame(rows, "container string, blob_path string, properties struct<downloadRange:string>")
+    df = df.selectExpr("*", "CAST(NULL AS STRING) AS time", "CAST(NULL AS STRING) AS callerIpAddress", "CAST(NULL AS STRING) AS statusCode", "CAST(NULL AS STRING) AS uri")
+    r = range_read_sizes(df).first()
+    assert (r.reads, r.ranged, r.unmatched, r.full_4mib) == (3, 3, 0, 1)
+    assert r.avg_range_bytes == 4194304.0
