@@ -86,21 +86,24 @@ def latency_model_by_operation(records: DataFrame) -> DataFrame:
         n_rows().alias("n"),
         F.covar_pop("x", "y").alias("cxy"),
         F.var_pop("x").alias("vx"),
+        F.var_pop("y").alias("vy"),
         F.avg("x").alias("mx"),
         F.avg("y").alias("my"),
-        F.corr("x", "y").alias("r"),
         F.min("x").alias("x_lo"),
         F.max("x").alias("x_hi"),
         F.min("y").alias("y_lo"),
         F.max("y").alias("y_hi"),
     )
-    slope = F.col("cxy") / F.col("vx")
+    # Divisions are guarded: a group with constant x is dropped, one with
+    # constant y has no r2 (correlation would divide by zero).
+    slope = F.try_divide(F.col("cxy"), F.col("vx"))
+    r2 = F.try_divide(F.col("cxy") * F.col("cxy"), F.col("vx") * F.col("vy"))
     return fit.where((F.col("n") >= 2) & (F.col("x_lo") < F.col("x_hi"))).select(
         "operationName",
         "n",
         slope.alias("slope"),
         (F.col("my") - slope * F.col("mx")).alias("intercept"),
-        F.when(F.col("y_lo") < F.col("y_hi"), F.col("r") * F.col("r")).alias("r2"),
+        F.when(F.col("y_lo") < F.col("y_hi"), r2).alias("r2"),
     )
 
 

@@ -336,3 +336,26 @@ def test_deduplicated_table_and_quarantine_table(spark, tables, tmp_dir):
     assert bad.where("line IS NULL").count() == 0
     expected_good = sum(1 for r in _lines(tables) if classify_text(r["line"]) == "ok" and LAYOUT.fullmatch(r["blob_path"]))
     assert good.count() == expected_good
+
+
+def test_latency_model_with_constant_latency(spark):
+    from accesslens.operators.latency import latency_model_by_operation
+
+    path = (
+        "logs/read/subscriptions/s/resourceGroups/rg/providers/Microsoft.Storage/storageAccounts/acct/"
+        "blobServices/default/y=2026/m=03/d=01/h=05/m=00/f.json"
+    )
+    rows = [("GetBlob", 1, 5), ("GetBlob", 1000, 5), ("ReadFile", 1, 2), ("ReadFile", 3, 4), ("ReadFile", 7, 8), ("ListBlobs", 5, 1), ("ListBlobs", 5, 2)]
+    df = spark.createDataFrame(
+        [("c", path, op, {"responseBodySize": size, "serverLatencyMs": lat}) for op, size, lat in rows],
+        "container string, blob_path string, operationName string, properties struct<responseBodySize:bigint,serverLatencyMs:bigint>",
+    ).selectExpr("*", "CAST(NULL AS STRING) AS time", "CAST(NULL AS STRING) AS callerIpAddress", "CAST(NULL AS STRING) AS statusCode", "CAST(NULL AS STRING) AS uri")
+    got = {r.operationName: r for r in latency_model_by_operation(df).collect()}
+    assert set(got) == {"GetBlob", "ReadFile"}
+    assert got["GetBlob"].slope == 0.0 and got["GetBlob"].intercept == 5.0 and got["GetBlob"].r2 is None
+    xs = [math.log2(1 + s) for s in (1, 3, 7)]
+    ys = [2.0, 4.0, 8.0]
+    mx, my = sum(xs) / 3, sum(ys) / 3
+    slope = sum((x - mx) * (y - my) for x, y in zip(xs, ys)) / sum((x - mx) ** 2 for x in xs)
+    assert math.isclose(got["ReadFile"].slope, slope) and math.isclose(got["ReadFile"].intercept, my - slope * mx)
+    assert 0.0 <= got["ReadFile"].r2 <= 1.0
