@@ -8,9 +8,9 @@ the layout, taking the category from the path.
 
 Listing is the expensive part of a tree of many small hourly files. The
 account folders (``.../storageAccounts/<account>``) are found with one glob on
-the driver; Spark then lists below them in parallel (one listing task per
-group of accounts once there are more than
-``spark.sql.sources.parallelPartitionDiscovery.threshold`` of them).
+the driver; Spark then lists below them in parallel, one listing task per
+account tree. (Globbing further down, to day folders, was measured slower:
+thousands of roots cost more than they save.)
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from accesslens.functions.paths import layout_category
 from accesslens.schema import CATEGORIES, RAW_RECORD
+from accesslens.session import session_conf
 
 # Raw text of a line the JSON reader could not read cleanly.
 CORRUPT = "_corrupt_record"
@@ -79,7 +80,9 @@ def scan_logs(
     if not infer:
         reader = reader.schema(RAW_WITH_CORRUPT)
     if paths:
-        raw = reader.json(paths)
+        # List every account tree in its own task, however few there are.
+        with session_conf(spark, "spark.sql.sources.parallelPartitionDiscovery.threshold", "1"):
+            raw = reader.json(paths)
     else:
         raw = spark.createDataFrame([], RAW_WITH_CORRUPT).withColumn("_file", F.lit(None).cast("string"))
         raw = raw.select(*RAW_WITH_CORRUPT.names, F.struct(F.col("_file").alias("file_path")).alias("_metadata"))
