@@ -35,7 +35,8 @@ RAW_WITH_CORRUPT = T.StructType(RAW_RECORD.fields + [T.StructField(CORRUPT, T.St
 ACCOUNT_LEVEL = "logs/{cats}/subscriptions/*/resourceGroups/*/providers/Microsoft.Storage/storageAccounts/*"
 
 
-def _glob_escape(path: str) -> str:
+def glob_escape(path: str) -> str:
+    """Escape Hadoop glob characters in a literal path."""
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
@@ -52,7 +53,7 @@ def account_roots(spark: SparkSession, root: str, categories: Iterable[str]) ->
     cats = ",".join(c for c in CATEGORIES if c in set(categories))
     if not cats:
         return []
-    pattern = _glob_escape(root.rstrip("/")) + "/" + ACCOUNT_LEVEL.format(cats="{" + cats + "}")
+    pattern = glob_escape(root.rstrip("/")) + "/" + ACCOUNT_LEVEL.format(cats="{" + cats + "}")
     found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(pattern)) or []
     return sorted(s.getPath().toString() for s in found if s.isDirectory())
 
