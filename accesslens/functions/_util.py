@@ -5,4 +5,5 @@ from pyspark.sql import functions as F
 
 
 def as_col(c: Column | str) -> Column:
+    """A column given by name or as a column."""
     return F.col(c) if isinstance(c, str) else c

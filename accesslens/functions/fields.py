@@ -91,6 +91,7 @@ SHARE_NAME_PREFIX = "adls-share-logs-from-"
 
 
 def share_name(slug: Column | str) -> Column:
+    """Name of the received share for a sender slug."""
     return F.concat(F.lit(SHARE_NAME_PREFIX), as_col(slug))
 
 

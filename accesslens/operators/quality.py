@@ -41,6 +41,7 @@ def dedupe_records(records: DataFrame) -> DataFrame:
 
 
 def dedupe_summary(deduped: DataFrame) -> DataFrame:
+    """The identifying columns of each distinct record and its copies."""
     return deduped.select("container", "blob_path", "time", "correlationId", "operationName", "statusCode", "copies")
 
 

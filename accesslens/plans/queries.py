@@ -24,6 +24,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The access_records table: one row per request-log line."""
     return read_table(spark, tables_dir, "access_records")
 
 
@@ -44,6 +45,7 @@ def _share(spark: SparkSession, tables_dir: str, container: str | None) -> tuple
 
 
 def count_by_operation(spark: SparkSession, tables_dir: str, container: str | None = None) -> DataFrame:
+    """Requests per operation name (exact; NULL is its own group)."""
     r, c = _share(spark, tables_dir, container)
     return share_queries.count_by_operation(r, c)
 
@@ -51,16 +53,19 @@ def count_by_operation(spark: SparkSession, tables_dir: str, container: str | No
 def filter_by_operation(
     spark: SparkSession, tables_dir: str, container: str | None = None, operation: str = share_queries.DEFAULT_OPERATION
 ) -> DataFrame:
+    """Every request of one operation (case-sensitive; NULL never matches)."""
     r, c = _share(spark, tables_dir, container)
     return share_queries.filter_by_operation(r, c, operation)
 
 
 def preview_earliest(spark: SparkSession, tables_dir: str, container: str | None = None, n: int = 100) -> DataFrame:
+    """The first ``n`` requests in time order (NULL times first), ranked."""
     r, c = _share(spark, tables_dir, container)
     return share_queries.preview_earliest(r, c, n)
 
 
 def sort_by_time(spark: SparkSession, tables_dir: str, container: str | None = None) -> DataFrame:
+    """All requests of a share in ascending time order (NULL first), with a gap-free position ``seq``."""
     r, c = _share(spark, tables_dir, container)
     return share_queries.sort_by_time(spark, r, c)
 
@@ -72,15 +77,19 @@ DEFAULT_RANGE = ("2026-03-10 00:00:00", "2026-03-10 06:00:00")
 def requests_in_time_range(
     spark: SparkSession, tables_dir: str, container: str | None = None, start: str = DEFAULT_RANGE[0], end: str = DEFAULT_RANGE[1]
 ) -> DataFrame:
+    """Requests of a share with start <= ts < end (UTC)."""
     r, c = _share(spark, tables_dir, container)
     return share_queries.requests_in_time_range(r, c, start, end)
 
 
 def hour_partition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per share and hour partition of the share tables (NULL parts for rows without a usable
+    time), with the number of distinct hour folders the rows were filed under."""
     return share_queries.hour_partition_counts(records(spark, tables_dir))
 
 
 def object_access_history(spark: SparkSession, tables_dir: str, obj: str = share_queries.DEFAULT_OBJECT) -> DataFrame:
+    """Every request for one object (uri up to '?') across all shares."""
     return share_queries.object_access_history(records(spark, tables_dir), obj)
 
 
@@ -88,10 +97,12 @@ def object_access_history(spark: SparkSession, tables_dir: str, obj: str = share
 
 
 def duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files holding repeated lines: rows, distinct rows and extra copies."""
     return quality.duplicate_records(records(spark, tables_dir))
 
 
 def dedupe_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """"""
     return quality.dedupe_summary(quality.dedupe_records(records(spark, tables_dir)))
 
 
@@ -113,34 +124,49 @@ def quarantine_lines(spark: SparkSession, tables_dir: str, quarantine_path: str)
 
 
 def late_filed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per share by lag (hours from the record's own hour to the hour folder it was filed
+    under), lag 0 left out."""
     return quality.late_filed_records(records(spark, tables_dir))
 
 
 def unparseable_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct time texts (NULL included) that are no instant, per share."""
     return quality.unparseable_times(records(spark, tables_dir))
 
 
 def category_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records whose category field or operation disagrees with the folder they were filed under, per
+    (folder, category, operation)."""
     return quality.category_mismatch(records(spark, tables_dir))
 
 
 def account_name_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records whose own account name differs from (or lacks) the account folder they were filed under."""
     return quality.account_name_mismatch(records(spark, tables_dir))
 
 
 def masked_field_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values the share table blanks, per (folder, field): one aggregate pass, then the fixed pairs as
+    rows (pairs without values give 0)."""
     return quality.masked_field_losses(records(spark, tables_dir))
 
 
 def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-blank raw lines with reason 'not_json', 'not_object', 'bad_type', 'no_time' or 'ok', and
+    whether the file sits outside the layout."""
     return quality.quarantine_malformed_lines(read_table(spark, tables_dir, "log_lines"))
 
 
 def infer_log_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Field paths of JSON-object lines with the JSON kinds seen and the number of lines carrying each
+    path. Per-line facts come from a batched helper; aggregation is a two-level Spark groupBy
+    (kinds per field are at most seven)."""
     return quality.infer_log_schema(read_table(spark, tables_dir, "log_lines"))
 
 
 def file_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per raw file: lines, blank lines, non-object lines, lines repeating an earlier line, and whether
+    the file fits the request-log layout."""
     return quality.file_health_report(read_table(spark, tables_dir, "log_lines"))
 
 
@@ -148,48 +174,69 @@ def file_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def route_log_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sender log blobs mapped to their paths in the receiver's share."""
     return provenance.route_log_objects(read_table(spark, tables_dir, "blob_manifest"))
 
 
 def reconcile_manifest_with_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paths listed but without records ('no_records') and paths with records but not listed
+    ('not_listed'). Both sides are aggregated per path before the full outer join."""
     return provenance.reconcile_manifest_with_records(
         read_table(spark, tables_dir, "blob_manifest"), records(spark, tables_dir)
     )
 
 
 def manifest_category_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored request-log volume per sender account, category and day named by the blob's y=/m=/d=
+    folders."""
     return provenance.manifest_category_sizes(read_table(spark, tables_dir, "blob_manifest"))
 
 
 def extract_resource_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resource group of each listed account id: the text between the first '/resourceGroups/' (case-
+    sensitive) and the next '/'."""
     return provenance.extract_resource_group(read_table(spark, tables_dir, "account_inventory"))
 
 
 def flatten_account_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per listed storage account with its listing position and whether it is the first listing
+    of its name."""
     return provenance.flatten_account_inventory(read_table(spark, tables_dir, "account_inventory"))
 
 
 def resolve_storage_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every account seen in the log paths with its request count and the winning listing's
+    subscription, resource id and location (NULL when unlisted). Both sides are one row per
+    account name."""
     return provenance.resolve_storage_account(records(spark, tables_dir), read_table(spark, tables_dir, "account_inventory"))
 
 
 def unknown_storage_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts sending logs that no listing names, with their shares."""
     return provenance.unknown_storage_accounts(records(spark, tables_dir), read_table(spark, tables_dir, "account_inventory"))
 
 
 def duplicate_account_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names listed more than once, their subscriptions in listing order and the subscription that wins
+    the lookup."""
     return provenance.duplicate_account_names(read_table(spark, tables_dir, "account_inventory"))
 
 
 def label_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Container slug and share name a receiver derives from each invitation, and whether logs arrived
+    in that container."""
     return provenance.label_share(read_table(spark, tables_dir, "share_invitations"), records(spark, tables_dir))
 
 
 def invitation_for_container(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each share container, the invitation it came from: among invitations whose slug is the
+    container, the latest sent, ties to the smallest id."""
     return provenance.invitation_for_container(records(spark, tables_dir), read_table(spark, tables_dir, "share_invitations"))
 
 
 def account_location_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request volume per account location (winning listing; NULL when the account is unlisted), with
+    distinct accounts and caller addresses."""
     return provenance.requests_by_location(records(spark, tables_dir), read_table(spark, tables_dir, "account_inventory"))
 
 
@@ -197,46 +244,58 @@ def account_location_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_request_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and errors per share, hour, category folder and operation."""
     return traffic.hourly_request_volume(records(spark, tables_dir))
 
 
 def daily_requests_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests by category and bytes moved per account and UTC day."""
     return traffic.daily_requests_by_account(records(spark, tables_dir))
 
 
 def peak_requests_per_second(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account's busiest second and minute (earliest on ties)."""
     return traffic.peak_requests_per_second(records(spark, tables_dir))
 
 
 def top_hours_per_account(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """Each account's k busiest hours and their share of its timed requests."""
     return traffic.top_hours_per_account(records(spark, tables_dir), k)
 
 
 def share_traffic_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One overview row per share."""
     return traffic.share_traffic_summary(records(spark, tables_dir))
 
 
 def subscription_traffic_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per subscription named in the log paths."""
     return traffic.subscription_traffic_summary(records(spark, tables_dir))
 
 
 def resource_group_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per (subscription, resource group) as written in the paths."""
     return traffic.resource_group_traffic(records(spark, tables_dir))
 
 
 def filesystem_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per account and file system named in the request uri."""
     return traffic.filesystem_traffic(records(spark, tables_dir))
 
 
 def list_operation_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of directory listings in each account's traffic."""
     return traffic.list_operation_share(records(spark, tables_dir))
 
 
 def operation_version_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """API versions used per account, with first and last sighting."""
     return traffic.operation_version_usage(records(spark, tables_dir))
 
 
 def hourly_volume_anomalies(spark: SparkSession, tables_dir: str, z: float = 3.0) -> DataFrame:
+    """Hours whose request count is at least ``z`` population standard deviations from the account's
+    mean over every hour of [start, end] (hours without requests count 0)."""
     return traffic.hourly_volume_anomalies(records(spark, tables_dir), z)
 
 
@@ -244,34 +303,45 @@ def hourly_volume_anomalies(spark: SparkSession, tables_dir: str, z: float = 3.0
 
 
 def top_callers_by_requests(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Each account's k busiest client addresses (ties by address)."""
     return callers.top_callers_by_requests(records(spark, tables_dir), k)
 
 
 def distinct_callers_per_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct client addresses and requests per account and UTC day."""
     return callers.distinct_callers_per_account(records(spark, tables_dir))
 
 
 def approx_distinct_callers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct client addresses per account from mergeable HLL sketches (about 1.6% standard error at
+    lg_k 12; small sets are kept as exact coupon lists), with the exact request count."""
     return callers.approx_distinct_callers(records(spark, tables_dir))
 
 
 def caller_subnet_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, distinct callers and accounts per client /24 network."""
     return callers.caller_subnet_traffic(records(spark, tables_dir))
 
 
 def user_agent_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per client software family and version."""
     return callers.user_agent_families(records(spark, tables_dir))
 
 
 def caller_sessions(spark: SparkSession, tables_dir: str, gap_minutes: float = callers.DEFAULT_SESSION_GAP_MINUTES) -> DataFrame:
+    """Sessions of each (account, address): a new session starts where the time since the caller's
+    previous request exceeds the gap."""
     return callers.caller_sessions(records(spark, tables_dir), gap_minutes)
 
 
 def new_callers_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses seen for the first time per account and UTC day, and all their requests on that day."""
     return callers.new_callers_by_day(records(spark, tables_dir))
 
 
 def caller_account_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected components of the account-address graph, labelled by the smallest account name in
+    each."""
     return callers.caller_account_components(spark, records(spark, tables_dir))
 
 
@@ -279,18 +349,25 @@ def caller_account_components(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def latency_percentiles_by_operation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """p50/p90/p99 of durationMs and p50 of server latency per category folder and operation."""
     return latency.latency_percentiles_by_operation(records(spark, tables_dir))
 
 
 def approx_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-account p50/p95/p99 of durationMs from a quantile sketch (rank error about n / accuracy),
+    with exact count and maximum."""
     return latency.approx_latency_percentiles(records(spark, tables_dir))
 
 
 def server_vs_network_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean total, server and remaining (client and network) time per account and category, counting
+    records where server > total."""
     return latency.server_vs_network_latency(records(spark, tables_dir))
 
 
 def latency_model_by_operation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares line server latency ~ log2(1 + response size) per read operation, from mergeable
+    moments (covariance, variance, correlation)."""
     return latency.latency_model_by_operation(records(spark, tables_dir))
 
 
@@ -298,30 +375,41 @@ def latency_model_by_operation(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def error_rate_by_operation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Client and server errors and the error rate per operation."""
     return errors.error_rate_by_operation(records(spark, tables_dir))
 
 
 def error_rate_by_account_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error rate per account and hour over requests with a valid code."""
     return errors.error_rate_by_account_hour(records(spark, tables_dir))
 
 
 def status_code_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per category, status code and status text as stored, with their share of the category
+    (a window over the small aggregate)."""
     return errors.status_code_breakdown(records(spark, tables_dir))
 
 
 def throttled_requests_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts with throttled requests, their throttled hours and the worst hour (most throttled
+    requests, earliest on ties)."""
     return errors.throttled_requests_by_account(records(spark, tables_dir))
 
 
 def retried_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation ids on more than one row: rows, distinct rows, statuses, accounts, and whether the
+    rows are exact repeats only."""
     return errors.retried_requests(records(spark, tables_dir))
 
 
 def conditional_request_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conditional headers per account and kind on read and write requests, with how many were answered
+    304 or 412."""
     return errors.conditional_request_share(records(spark, tables_dir))
 
 
 def protocol_mix_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per account and normalised protocol, with the raw spellings."""
     return errors.protocol_mix_by_account(records(spark, tables_dir))
 
 
@@ -329,38 +417,52 @@ def protocol_mix_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_size_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read responses per operation in power-of-two size buckets."""
     return objects.read_size_histogram(records(spark, tables_dir))
 
 
 def bytes_transferred_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes read (read responses) and written (write requests) per account and endpoint kind."""
     return objects.bytes_transferred_by_account(records(spark, tables_dir))
 
 
 def range_read_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranged reads per account: how many, how many unparseable, their mean length and how many are
+    exactly one 4 MiB block."""
     return objects.range_read_sizes(records(spark, tables_dir))
 
 
 def small_read_share_by_account(spark: SparkSession, tables_dir: str, threshold: int = objects.SMALL_READ_BYTES) -> DataFrame:
+    """Share of small data reads (ReadFile/GetBlob) per account and the nearest-rank median read size."""
     return objects.small_read_share_by_account(records(spark, tables_dir), threshold)
 
 
 def top_objects_by_reads(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Each account's k most-read objects (ties by object)."""
     return objects.top_objects_by_reads(records(spark, tables_dir), k)
 
 
 def approx_top_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects with at least ``phi`` of all reads. Counts are exact: the per-object aggregation is
+    combined map-side and spills when large, and the total is a scalar subquery, so nothing is
+    collected. Exact counts satisfy any stated count error."""
     return objects.approx_top_objects(records(spark, tables_dir))
 
 
 def cold_objects(spark: SparkSession, tables_dir: str, days: int = objects.COLD_DAYS) -> DataFrame:
+    """Objects whose last read is missing or older than ``days`` before the latest request time in the
+    logs."""
     return objects.cold_objects(records(spark, tables_dir), days)
 
 
 def object_version_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct versions (etags) clients saw per object."""
     return objects.object_version_churn(records(spark, tables_dir))
 
 
 def access_tier_advice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A storage tier per object from how often and how recently it is read, how many bytes its reads
+    move and how often it is rewritten."""
     return objects.access_tier_advice(records(spark, tables_dir))
 
 
@@ -368,18 +470,27 @@ def access_tier_advice(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def account_traffic_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
+    """Cluster of each account by traffic profile, with its cluster's centroid coordinates and the
+    account's Euclidean distance to that centroid."""
     from accesslens.operators import models
 
     return models.account_traffic_clusters(spark, records(spark, tables_dir), k)
 
 
 def failure_probability_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logistic regression of request failure on operation, account, hour of day and size, trained on a
+    random split and evaluated on the held-out rows. One row per (account, operation) of the
+    held-out set: requests, observed failure rate, mean predicted probability, and the model's
+    held-out area under the ROC curve."""
     from accesslens.operators import models
 
     return models.failure_probability_model(records(spark, tables_dir))
 
 
 def hourly_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per account for each hour of the day after the data ends: the mean count of the same
+    hour of day over the last ``days`` days (hours without requests count 0), a seasonal-average
+    forecast."""
     from accesslens.operators import models
 
     return models.hourly_volume_forecast(records(spark, tables_dir))
@@ -388,6 +499,8 @@ def hourly_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_requests_by_operation(
     spark: SparkSession, tables_dir: str, fraction: float = 0.01, minimum: int = 5, seed: int = 42
 ) -> DataFrame:
+    """A sample with about ``fraction`` of each operation's rows and at least ``minimum`` (or all) rows
+    of every operation."""
     from accesslens.operators import sampling
 
     return sampling.sample_requests_by_operation(records(spark, tables_dir), fraction, minimum, seed)
@@ -429,8 +542,16 @@ def derive_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def small_write_share_by_account(spark: SparkSession, tables_dir: str, threshold: int = objects.SMALL_READ_BYTES) -> DataFrame:
+    """Share of small data writes per account: append, block and blob uploads whose request body is
+    below ``threshold`` bytes, with the nearest-rank median write size. Many small appends mean
+    many billed transactions and small files downstream, so batching writes is the usual advice."""
     return objects.small_write_share_by_account(records(spark, tables_dir), threshold)
 
 
 def share_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per share and day (named by the file's y=/m=/d= folders), the field paths of its raw JSON-object
+    lines that appear for the first time ('new_field') or show a JSON kind not seen on an
+    earlier day ('new_kind'), with the number of lines carrying them that day. A change of a
+    sender's log schema is seen before it breaks the fixed read schema. The first day of a share
+    sets the baseline and is not reported."""
     return quality.share_schema_drift(read_table(spark, tables_dir, "log_lines"))
