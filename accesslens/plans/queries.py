@@ -102,7 +102,8 @@ def duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """"""
+    """Each distinct access record once with its number of copies (the
+    identifying columns; ``write_deduplicated_records`` keeps all)."""
     return quality.dedupe_summary(quality.dedupe_records(records(spark, tables_dir)))
 
 
