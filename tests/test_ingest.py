@@ -252,3 +252,14 @@ def test_huge_range_bounds_do_not_fail(spark):
     r = range_read_sizes(df).first()
     assert (r.reads, r.ranged, r.unmatched, r.full_4mib) == (3, 3, 0, 1)
     assert r.avg_range_bytes == 4194304.0
+
+
+def test_inferred_schema_scan_reads_unknown_fields(spark, tmp_dir):
+    root = os.path.join(tmp_dir, "share")
+    line = json.loads(record("2026-03-01T05:10:00Z", "ReadFile"))
+    line.update({"resourceId": "/SUBSCRIPTIONS/S1", "category": "StorageRead", "identity": {"type": "SAS"}})
+    write_file(root, rel("read", 1, 5), [json.dumps(line)])
+    raw = scan_logs(spark, root, infer=True)
+    assert {"resourceId", "identity", "recordCategory", "category", "source_file"} <= set(raw.columns)
+    row = raw.first()
+    assert (row.resourceId, row.identity.type, row.recordCategory, row.category) == ("/SUBSCRIPTIONS/S1", "SAS", "StorageRead", "read")
