@@ -99,3 +99,14 @@ def test_compaction_keeps_rows_and_merges_files(spark, tmp_dir):
     again = compaction.compact_complete_hours(spark, table, packed, complete_before="2026-03-02 00:00:00")
     assert [(r.hour, r.rows) for r in again.collect()] == [(5, 5)]
     assert spark.read.parquet(packed).where(F.col("hour") == 5).count() == 5
+
+
+def test_compaction_waits_for_late_allowance(spark, tmp_dir):
+    landing, table, ckpt, packed = (os.path.join(tmp_dir, x) for x in ("landing", "table", "ckpt", "packed"))
+    write_file(landing, rel("read", 1, 5, "a.json"), [record("2026-03-01T05:10:00Z", "ReadFile")])
+    write_file(landing, rel("read", 5, 5, "b.json"), [record("2026-03-05T05:10:00Z", "ReadFile")])
+    write_file(landing, rel("read", 6, 1, "c.json"), [record("2026-03-06T01:00:00Z", "ReadFile")])
+    ingest_stream.start_share_ingest(spark, landing, table, ckpt).awaitTermination()
+    # Newest hour 2026-03-06 01:00; hours before 2026-03-03 01:00 are complete.
+    changed = compaction.compact_complete_hours(spark, table, packed)
+    assert [(r.day, r.hour) for r in changed.collect()] == [(1, 5)]
