@@ -285,3 +285,39 @@ def share_schema_drift(lines: DataFrame) -> DataFrame:
         F.when(F.col("day") == F.col("_f"), F.lit("new_field")).otherwise(F.lit("new_kind")).alias("change"),
         "lines",
     )
+
+
+def ingest_volume_by_hour_folder(records: DataFrame) -> DataFrame:
+    """Per share and hour folder (the first y=/m=/d=/h= folders of the file
+    path): files and records delivered, and the earliest and latest request
+    time filed there. Sizes each hour's refresh and shows how far records
+    stray from the folder they are filed under. Files whose folders name no
+    valid hour are left out."""
+    v = requests_view(records).withColumn("folder_hour", folder_hour("blob_path")).where(F.col("folder_hour").isNotNull())
+    per_file = v.groupBy("container", "folder_hour", "blob_path").agg(
+        F.count(F.lit(1)).alias("n"), F.min("ts").alias("lo"), F.max("ts").alias("hi")
+    )
+    return per_file.groupBy("container", "folder_hour").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("n").cast("bigint").alias("records"),
+        F.min("lo").alias("earliest_ts"),
+        F.max("hi").alias("latest_ts"),
+    )
+
+
+INGEST_VOLUME_BY_HOUR_FOLDER_SQL = "WITH " + REQUESTS_VIEW_SQL + r""",
+f AS (
+  SELECT container, blob_path, ts,
+    regexp_extract(blob_path, '/y=(\d+)/m=(\d+)/d=(\d+)/h=(\d+)/', 1) AS y,
+    regexp_extract(blob_path, '/y=(\d+)/m=(\d+)/d=(\d+)/h=(\d+)/', 2) AS mo,
+    regexp_extract(blob_path, '/y=(\d+)/m=(\d+)/d=(\d+)/h=(\d+)/', 3) AS d,
+    regexp_extract(blob_path, '/y=(\d+)/m=(\d+)/d=(\d+)/h=(\d+)/', 4) AS h
+  FROM r),
+g AS (
+  SELECT container, blob_path, ts,
+    CASE WHEN y <> '' AND greatest(length(y), length(mo), length(d), length(h)) <= 9 THEN
+      try_strptime(printf('%04d-%02d-%02d %02d', CAST(y AS BIGINT), CAST(mo AS BIGINT), CAST(d AS BIGINT), CAST(h AS BIGINT)), '%Y-%m-%d %H') END AS folder_hour
+  FROM f)
+SELECT container, folder_hour, count(DISTINCT blob_path) AS files, count(*) AS records,
+       min(ts) AS earliest_ts, max(ts) AS latest_ts
+FROM g WHERE folder_hour IS NOT NULL GROUP BY container, folder_hour"""

@@ -556,3 +556,9 @@ def share_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     sender's log schema is seen before it breaks the fixed read schema. The first day of a share
     sets the baseline and is not reported."""
     return quality.share_schema_drift(read_table(spark, tables_dir, "log_lines"))
+
+
+def ingest_volume_by_hour_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per share and hour folder: files, records, and the earliest and latest
+    request time filed there, for sizing hour refreshes."""
+    return quality.ingest_volume_by_hour_folder(records(spark, tables_dir))
