@@ -324,3 +324,44 @@ SELECT w.a.location AS location, count(*) AS requests, count(DISTINCT r.account)
        count(DISTINCT split_part(r.callerIpAddress, ':', 1)) AS callers
 FROM r LEFT JOIN win w ON r.account = w.a.name
 GROUP BY w.a.location"""
+
+
+def manifest_delivery_delay(manifest: DataFrame) -> DataFrame:
+    """How long after its hour a request-log blob stops changing, per sender
+    account and category: blobs, mean and maximum hours from the hour folder
+    to the blob's last modification, and the nearest-rank 99th percentile,
+    which says how long to wait before refreshing an hour safely. Blobs whose
+    folders name no valid hour are left out."""
+    from accesslens.functions import folder_hour
+    from accesslens.operators.latency import nearest_rank
+
+    routed = routed_blobs(manifest).select(
+        "account_name",
+        "category",
+        ((F.unix_micros(F.col("last_modified").cast("timestamp")) - F.unix_micros(folder_hour("blob_name"))) / 3.6e9).alias(
+            "delay_hours"
+        ),
+    ).where(F.col("delay_hours").isNotNull())
+    return routed.groupBy("account_name", "category").agg(
+        F.count(F.lit(1)).alias("blobs"),
+        F.avg("delay_hours").alias("avg_delay_hours"),
+        F.max("delay_hours").alias("max_delay_hours"),
+        F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY delay_hours)").alias("p99_delay_hours"),
+    )
+
+
+MANIFEST_DELIVERY_DELAY_SQL = "WITH " + _ROUTED_SQL + r""",
+p AS (
+  SELECT *, regexp_extract(blob_name, '/y=(\d+)/m=(\d+)/d=(\d+)/h=(\d+)/', 1) AS y,
+            regexp_extract(blob_name, '/y=(\d+)/m=(\d+)/d=(\d+)/h=(\d+)/', 2) AS mo,
+            regexp_extract(blob_name, '/y=(\d+)/m=(\d+)/d=(\d+)/h=(\d+)/', 3) AS d,
+            regexp_extract(blob_name, '/y=(\d+)/m=(\d+)/d=(\d+)/h=(\d+)/', 4) AS h
+  FROM routed),
+q AS (
+  SELECT account_name, category,
+    (epoch_us(last_modified) - epoch_us(CASE WHEN y <> '' AND greatest(length(y), length(mo), length(d), length(h)) <= 9 THEN
+      try_strptime(printf('%04d-%02d-%02d %02d', CAST(y AS BIGINT), CAST(mo AS BIGINT), CAST(d AS BIGINT), CAST(h AS BIGINT)), '%Y-%m-%d %H') END)) / 3.6e9 AS delay_hours
+  FROM p)
+SELECT account_name, category, count(*) AS blobs, avg(delay_hours) AS avg_delay_hours, max(delay_hours) AS max_delay_hours,
+       list_sort(list(delay_hours))[CAST(greatest(ceil(0.99 * count(*)), 1) AS BIGINT)] AS p99_delay_hours
+FROM q WHERE delay_hours IS NOT NULL GROUP BY account_name, category"""

@@ -562,3 +562,9 @@ def ingest_volume_by_hour_folder(spark: SparkSession, tables_dir: str) -> DataFr
     """Per share and hour folder: files, records, and the earliest and latest
     request time filed there, for sizing hour refreshes."""
     return quality.ingest_volume_by_hour_folder(records(spark, tables_dir))
+
+
+def manifest_delivery_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sender account and category, how long after its hour a log blob
+    stops changing (mean, maximum, 99th percentile), for refresh timing."""
+    return provenance.manifest_delivery_delay(read_table(spark, tables_dir, "blob_manifest"))
