@@ -568,3 +568,8 @@ def manifest_delivery_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sender account and category, how long after its hour a log blob
     stops changing (mean, maximum, 99th percentile), for refresh timing."""
     return provenance.manifest_delivery_delay(read_table(spark, tables_dir, "blob_manifest"))
+
+
+def caller_error_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes where a client address fails far more than it usually does."""
+    return callers.caller_error_bursts(records(spark, tables_dir))

@@ -359,3 +359,23 @@ def test_latency_model_with_constant_latency(spark):
     slope = sum((x - mx) * (y - my) for x, y in zip(xs, ys)) / sum((x - mx) ** 2 for x in xs)
     assert math.isclose(got["ReadFile"].slope, slope) and math.isclose(got["ReadFile"].intercept, my - slope * mx)
     assert 0.0 <= got["ReadFile"].r2 <= 1.0
+
+
+def test_caller_error_bursts(spark):
+    from accesslens.operators.callers import caller_error_bursts
+
+    path = (
+        "logs/read/subscriptions/s/resourceGroups/rg/providers/Microsoft.Storage/storageAccounts/acct/"
+        "blobServices/default/y=2026/m=03/d=01/h=05/m=00/f.json"
+    )
+    # Requests made up for the test: caller A is healthy for 90 minutes, then
+    # fails 9 of 10 requests in one minute; one minute with only 5 failing
+    # requests is too small to count; caller B always fails (no burst).
+    rows = [("10.0.0.1:1", f"2026-03-01T05:{m:02d}:00Z", "200") for m in range(60) for _ in range(2)]
+    rows += [("10.0.0.1:1", "2026-03-01T06:10:30Z", "503")] * 9 + [("10.0.0.1:1", "2026-03-01T06:10:31Z", "200")]
+    rows += [("10.0.0.1:1", "2026-03-01T06:20:00Z", "500")] * 5
+    rows += [("10.0.0.2:1", "2026-03-01T05:00:00Z", "500")] * 12
+    df = spark.createDataFrame([("c", path, t, ip, code, None) for ip, t, code in rows],
+                               "container string, blob_path string, time string, callerIpAddress string, statusCode string, uri string")
+    got = [(r.address, r.minute.isoformat(), r.requests, r.errors) for r in caller_error_bursts(df).collect()]
+    assert got == [("10.0.0.1", "2026-03-01T06:10:00", 10, 9)]
