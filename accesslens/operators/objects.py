@@ -260,3 +260,30 @@ SELECT account, count(*) AS writes, count(*) FILTER (WHERE size < 65536) AS smal
        (count(*) FILTER (WHERE size < 65536)) / count(*) AS small_share,
        list_sort(list(size))[CAST(greatest(ceil(0.5 * count(*)), 1) AS BIGINT)] AS median_size
 FROM x GROUP BY account"""
+
+
+def object_hot_prefixes(records: DataFrame) -> DataFrame:
+    """Per account and object directory (the object up to and including its
+    last '/'), all timed requests and the busiest second (earliest on ties)
+    with its requests. Storage services limit request rates per path prefix,
+    so a directory whose peak second is high needs its keys spread out.
+    Counts are aggregated per second first; the peak is a ``min_by`` over
+    (-count, second)."""
+    v = requests_view(records).where(F.col("ts").isNotNull() & F.col("uri").isNotNull())
+    prefix = F.regexp_extract(F.col("object"), r"^(.*/)", 1)
+    per_second = v.groupBy("account", prefix.alias("prefix"), F.date_trunc("second", "ts").alias("sec")).agg(
+        n_rows().alias("n")
+    )
+    return per_second.groupBy("account", "prefix").agg(
+        F.sum("n").cast("bigint").alias("requests"),
+        F.min_by(F.struct("sec", "n"), F.struct(-F.col("n"), F.col("sec"))).alias("p"),
+    ).select("account", "prefix", "requests", F.col("p.sec").alias("peak_second"), F.col("p.n").alias("peak_second_requests"))
+
+
+OBJECT_HOT_PREFIXES_SQL = "WITH " + REQUESTS_VIEW_SQL + """,
+s AS (SELECT account, regexp_extract(object, '^(.*/)', 1) AS prefix, date_trunc('second', ts) AS sec, count(*) AS n
+      FROM r WHERE ts IS NOT NULL AND uri IS NOT NULL GROUP BY ALL),
+k AS (SELECT *, row_number() OVER (PARTITION BY account, prefix ORDER BY n DESC, sec) AS rn,
+             sum(n) OVER (PARTITION BY account, prefix) AS total FROM s)
+SELECT account, prefix, CAST(total AS BIGINT) AS requests, sec AS peak_second, n AS peak_second_requests
+FROM k WHERE rn = 1"""

@@ -573,3 +573,9 @@ def manifest_delivery_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
 def caller_error_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minutes where a client address fails far more than it usually does."""
     return callers.caller_error_bursts(records(spark, tables_dir))
+
+
+def object_hot_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account and object directory, requests and the busiest second,
+    against per-prefix request-rate limits."""
+    return objects.object_hot_prefixes(records(spark, tables_dir))
