@@ -13,6 +13,9 @@ Modules:
 * ``operators``  - DataFrame -> DataFrame transformations and analyses.
 * ``plans``      - whole jobs: ingest, refresh and the table-level queries.
 * ``streaming``  - incremental ingest and live windowed counts.
+
+``python -m accesslens`` runs the ingest, hour merges and table queries from
+the command line.
 """
 
 __all__ = ["schema", "functions", "sources", "operators", "plans", "streaming"]
