@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from accesslens.llm.staging import extended, stored
 from accesslens.llm.words import split_words, text_chunks
 
-TRAINING_TEXTS = 2000  # labelled texts to learn from, at most
+TRAINING_TEXTS = 1000  # labelled texts to learn from, at most
 BUCKET_BITS = 17
 DIMENSIONS = 8
 EPOCHS = 4

@@ -37,7 +37,7 @@ def _power_table(base: int, n: int) -> np.ndarray:
     """The first ``n`` powers of ``base`` modulo 2**64; kept, and grown on demand."""
     table = _powers.get(base)
     if table is None or len(table) < n:
-        steps = np.full(max(n, CHUNK_BYTES + 1), base, dtype=np.uint64)
+        steps = np.full(n + n // 4 + 1024, base, dtype=np.uint64)
         steps[0] = 1
         table = _powers[base] = np.cumprod(steps, dtype=np.uint64)
     return table[:n]
