@@ -13,6 +13,7 @@ probability of each next byte and the context that follows.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -124,8 +125,10 @@ def flatten_trie(followers: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
         at = np.minimum(np.searchsorted(known[depth], contexts), len(known[depth]) - 1)
         return np.where(known[depth][at] == contexts, at + first_row[depth], -1)
 
-    for depth, contexts in enumerate(known):
-        own = followers[followers["depth"] == depth]
+    def fill(depth: int, begin: int, end: int) -> None:
+        """Rows ``begin`` to ``end`` of the contexts of one depth; the shorter ones are there already."""
+        contexts, own = known[depth][begin:end], by_depth[depth]
+        own = own[(own["context"] >= contexts[0]) & (own["context"] <= contexts[-1])]
         counts = np.zeros((len(contexts), 256), dtype=np.float32)
         counts[np.searchsorted(contexts, own["context"]), own["byte"]] = own["n"]
         shorter = chance[find(contexts & ((1 << (8 * (depth - 1))) - 1), depth - 1)] if depth else np.full((1, 256), 1 / 256)
@@ -133,7 +136,7 @@ def flatten_trie(followers: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
         rest = np.where(seen, 0, shorter)
         escape = np.where(seen.all(axis=1), 0, seen.sum(axis=1) / 2)[:, None]
         lost = np.maximum(rest.sum(axis=1, keepdims=True), np.finfo(np.float32).tiny)
-        rows = slice(first_row[depth], first_row[depth + 1])
+        rows = slice(first_row[depth] + begin, first_row[depth] + begin + len(contexts))
         kept = np.where(seen & (escape > 0), counts - 0.5, counts)
         chance[rows] = (kept + rest / lost * escape) / counts.sum(axis=1, keepdims=True)
         longer = (contexts[:, None] << 8) | used
@@ -141,7 +144,24 @@ def flatten_trie(followers: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
         for length in range(min(depth + 1, DEPTH), 0, -1):
             target = np.where(target < 0, find(longer & ((1 << (8 * length)) - 1), length), target)
         after[rows, used] = np.maximum(target, 0)
-    return np.log10(np.maximum(chance, np.finfo(np.float32).tiny)), after
+
+    by_depth = [followers[followers["depth"] == d] for d in range(DEPTH + 1)]
+    for depth, contexts in enumerate(known):
+        for begin in range(0, len(contexts), 4096):
+            fill(depth, begin, begin + 4096)
+    np.maximum(chance, np.finfo(np.float32).tiny, out=chance)
+    return np.log10(chance, out=chance), after
+
+
+class ByteModel:
+    """A trie that travels as its counts; each Python worker flattens it once."""
+
+    def __init__(self, followers: pd.DataFrame) -> None:
+        self.followers = followers.astype({"depth": np.int8, "context": np.int64, "byte": np.uint8, "n": np.int64})
+
+    @cached_property
+    def tables(self) -> tuple[np.ndarray, np.ndarray]:
+        return flatten_trie(self.followers)
 
 
 def code_lengths(stream: np.ndarray, bounds: np.ndarray, chance: np.ndarray, after: np.ndarray) -> np.ndarray:
@@ -185,11 +205,12 @@ def score_texts(docs: DataFrame, train: DataFrame, keep: list[str]) -> DataFrame
     frequent = F.col("n") * HEAD_WORDS >= total
     head = words.where(frequent).toPandas().sort_values("key")
     model = spark.sparkContext.broadcast(
-        (head["key"].to_numpy(np.int64), head["n"].to_numpy(np.int64), *flatten_trie(frequent_contexts(counts.where("kind = 'gram'"))))
+        (head["key"].to_numpy(np.int64), head["n"].to_numpy(np.int64), ByteModel(frequent_contexts(counts.where("kind = 'gram'"))))
     )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, seen, chance, after = model.value
+        keys, seen, trie = model.value
+        chance, after = trie.tables
         for batch in text_chunks(batches):
             split = split_words(batch.column("text"), lower=True)
             hashes = split.hashes.view(np.int64)
