@@ -102,7 +102,8 @@ def frequent_contexts(grams: DataFrame, contexts: int = CONTEXTS) -> pd.DataFram
     )
     totals = followers.groupBy("depth", "context").agg(F.sum("n").alias("total"))
     kept = totals.orderBy(F.desc("total"), "depth", "context").limit(contexts).drop("total")
-    return followers.join(F.broadcast(kept), ["depth", "context"]).toPandas()
+    narrow = [F.col("depth").cast("tinyint"), "context", F.col("byte").cast("smallint"), "n"]
+    return followers.join(F.broadcast(kept), ["depth", "context"]).select(*narrow).toPandas()
 
 
 def flatten_trie(followers: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -157,7 +158,7 @@ class ByteModel:
     """A trie that travels as its counts; each Python worker flattens it once."""
 
     def __init__(self, followers: pd.DataFrame) -> None:
-        self.followers = followers.astype({"depth": np.int8, "context": np.int64, "byte": np.uint8, "n": np.int64})
+        self.followers = followers
 
     @cached_property
     def tables(self) -> tuple[np.ndarray, np.ndarray]:

@@ -6,13 +6,15 @@ written to the shared folder before the next one reads it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.llm import contamination, jaccard, packing, personal_data, quality
 from accesslens.llm.staging import staged, stored
 
-_CONTENT = F.xxhash64(F.coalesce("text", F.lit("")))
+
+def _content() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -27,20 +29,20 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
     Documents without words belong to no group and stay; of repeated rows one stays.
     """
-    groups = jaccard.jaccard_groups(docs.select("doc_id", "text", _CONTENT.alias("content")), ["doc_id", "content"])
+    groups = jaccard.jaccard_groups(docs.select("doc_id", "text", _content().alias("content")), ["doc_id", "content"])
     first = groups.where("group is not null").groupBy("group").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "content")).alias("first"))
     kept = first.select("first.doc_id", "first.content").union(groups.where("group is null").select("doc_id", "content")).distinct()
     kept = kept.select(F.col("doc_id").alias("id"), F.col("content").alias("kept_content"))
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), _CONTENT.alias("content"))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), _content().alias("content"))
     chosen = rows.join(kept, rows["id"].eqNullSafe(kept["id"]) & (F.col("content") == F.col("kept_content")), "left_semi")
     return chosen.dropDuplicates(["id", "content"]).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark."""
-    texts = docs.select("text", _CONTENT.alias("leaked"))
+    texts = docs.select("text", _content().alias("leaked"))
     leaks = contamination.benchmark_leaks(texts, stored(spark, tables_dir, "benchmark"), ["leaked"]).select("leaked").distinct()
-    rows = docs.select(F.struct("*").alias("row"), _CONTENT.alias("content"))
+    rows = docs.select(F.struct("*").alias("row"), _content().alias("content"))
     return rows.join(leaks, F.col("content") == F.col("leaked"), "left_anti").select("row.*")
 
 
