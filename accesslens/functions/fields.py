@@ -25,11 +25,11 @@ def range_end(download_range: Column | str) -> Column:
 
 def caller_address(ip: Column | str) -> Column:
     """Client address without port: trimmed, cut before ':' when the value holds
-    exactly one ':' (so IPv6 stays whole); NULL when NULL or empty."""
+    exactly one ':' (so IPv6 stays whole); NULL when nothing is left."""
     a = F.trim(as_col(ip))
     colons = F.length(a) - F.length(F.replace(a, F.lit(":"), F.lit("")))
     cut = F.when(colons == 1, F.substring_index(a, ":", 1)).otherwise(a)
-    return F.when(F.length(a) > 0, cut)
+    return F.when(F.length(cut) > 0, cut)
 
 
 def caller_subnet(address: Column | str) -> Column:

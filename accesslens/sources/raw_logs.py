@@ -78,6 +78,7 @@ def scan_logs(
     roots = [root] if isinstance(root, str) else list(root)
     paths = [p for r in roots for p in account_roots(spark, r, wanted)]
     reader = spark.read.option("recursiveFileLookup", "true").option("columnNameOfCorruptRecord", CORRUPT)
+    reader = reader.option("allowSingleQuotes", "false")
     if not infer:
         reader = reader.schema(RAW_WITH_CORRUPT)
     if paths:

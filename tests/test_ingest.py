@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from accesslens.operators.normalize import flatten, union_categories
-from accesslens.plans.ingest import ingest_share, refresh_changed_hours, share_rows
+from accesslens.plans import ingest as ingest_plans
+from accesslens.plans.ingest import ingest_all_shares, ingest_share, refresh_changed_hours, share_rows
 from accesslens.schema import TABLE_NAMES
 from accesslens.sources.raw_logs import scan_logs
 
@@ -263,3 +264,27 @@ def test_inferred_schema_scan_reads_unknown_fields(spark, tmp_dir):
     assert {"resourceId", "identity", "recordCategory", "category", "source_file"} <= set(raw.columns)
     row = raw.first()
     assert (row.resourceId, row.identity.type, row.recordCategory, row.category) == ("/SUBSCRIPTIONS/S1", "SAS", "StorageRead", "read")
+
+
+def test_a_folder_merged_twice_counts_once(spark, tmp_dir, monkeypatch):
+    old, new = os.path.join(tmp_dir, "old"), os.path.join(tmp_dir, "new")
+    write_file(old, rel("read", 1, 1), [record("2026-03-01T01:00:00Z", "GetBlob")])
+    write_file(new, rel("read", 1, 1, "g.json"), [record("2026-03-01T01:30:00Z", "GetBlob")])
+    ingest_share(spark, old, "t_merge_twice", os.path.join(tmp_dir, "table"))
+    assert refresh_changed_hours(spark, new, "t_merge_twice").count() == 2
+    assert refresh_changed_hours(spark, new, "t_merge_twice").count() == 2
+    write_file(new, rel("read", 1, 1, "h.json"), [record("2026-03-01T01:40:00Z", "GetBlob")])
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest_plans, "replace_hours", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            refresh_changed_hours(spark, new, "t_merge_twice")
+    assert refresh_changed_hours(spark, new, "t_merge_twice").count() == 3
+
+
+def test_shares_with_one_table_name_are_reported(spark, tmp_dir):
+    roots = {}
+    for name in ("a.b", "a-b", "c"):
+        roots[name] = os.path.join(tmp_dir, name)
+        write_file(roots[name], rel("read", 1, 1), [record("2026-03-01T01:00:00Z", "GetBlob")])
+    out, failures = ingest_all_shares(spark, roots, os.path.join(tmp_dir, "tables"))
+    assert set(failures) == {"a.b", "a-b"} and out.count() == 1

@@ -110,3 +110,17 @@ def test_compaction_waits_for_late_allowance(spark, tmp_dir):
     # Newest hour 2026-03-06 01:00; hours before 2026-03-03 01:00 are complete.
     changed = compaction.compact_complete_hours(spark, table, packed)
     assert [(r.day, r.hour) for r in changed.collect()] == [(1, 5)]
+
+
+def test_old_files_that_arrive_late_are_taken(spark, tmp_dir):
+    from accesslens.streaming.ingest_stream import read_streamed_table, start_share_ingest
+    from tests.test_ingest import record, rel, write_file
+
+    root, table, state = (os.path.join(tmp_dir, x) for x in ("share", "table", "state"))
+    write_file(root, rel("read", 1, 1), [record("2026-03-01T01:00:00Z", "GetBlob")])
+    start_share_ingest(spark, root, table, state).awaitTermination()
+    write_file(root, rel("read", 1, 2), [record("2026-03-01T02:00:00Z", "GetBlob")])
+    ten_days_ago = os.path.getmtime(os.path.join(root, rel("read", 1, 1))) - 10 * 86400
+    os.utime(os.path.join(root, rel("read", 1, 2)), (ten_days_ago, ten_days_ago))
+    start_share_ingest(spark, root, table, state).awaitTermination()
+    assert read_streamed_table(spark, table).count() == 2
