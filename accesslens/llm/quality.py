@@ -92,7 +92,7 @@ def classify_quality(docs: DataFrame, labelled: DataFrame, keep: list[str]) -> D
     learned from. Only the text counts. NULL and empty texts get the score of
     the prior; without labelled rows every score is 0.5.
     """
-    sample = labelled.where("quality in (0, 1)").select(F.coalesce("text", F.lit("")).alias("text"), "quality").limit(TRAINING_TEXTS).toPandas()
+    sample = labelled.where("quality in (0, 1)").select(F.coalesce("text", F.lit("")).alias("text"), "quality").limit(TRAINING_TEXTS).toArrow().to_pandas()
     if len(sample):
         odds, prior = train_vectors(sample["text"].tolist(), sample["quality"].to_numpy(np.int64))
     else:

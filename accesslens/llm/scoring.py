@@ -103,7 +103,7 @@ def frequent_contexts(grams: DataFrame, contexts: int = CONTEXTS) -> pd.DataFram
     totals = followers.groupBy("depth", "context").agg(F.sum("n").alias("total"))
     kept = totals.orderBy(F.desc("total"), "depth", "context").limit(contexts).drop("total")
     narrow = [F.col("depth").cast("tinyint"), "context", F.col("byte").cast("smallint"), "n"]
-    return followers.join(F.broadcast(kept), ["depth", "context"]).select(*narrow).toPandas()
+    return followers.join(F.broadcast(kept), ["depth", "context"]).select(*narrow).toArrow().to_pandas()
 
 
 def flatten_trie(followers: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -204,7 +204,7 @@ def score_texts(docs: DataFrame, train: DataFrame, keep: list[str]) -> DataFrame
     total, kinds = n_words + texts, distinct + (texts > 0)
     # Frequent words, HEAD_WORDS at most by this bound, go to every task; the others are joined.
     frequent = F.col("n") * HEAD_WORDS >= total
-    head = words.where(frequent).toPandas().sort_values("key")
+    head = words.where(frequent).toArrow().to_pandas().sort_values("key")
     model = spark.sparkContext.broadcast(
         (head["key"].to_numpy(np.int64), head["n"].to_numpy(np.int64), ByteModel(frequent_contexts(counts.where("kind = 'gram'"))))
     )

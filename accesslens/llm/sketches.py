@@ -21,7 +21,7 @@ def bit_map(found: DataFrame, cell: Column | str, rows: int = 1, width_bits: int
     """Collect the cells that occur in ``found``, packed 64 to a number before they leave the executors."""
     cell = F.col(cell) if isinstance(cell, str) else cell
     packed = found.select(F.shiftright(cell, 6).alias("at"), cell.bitwiseAND(F.lit(63)).cast("int").alias("bit"))
-    packed = packed.groupBy("at").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toPandas()
+    packed = packed.groupBy("at").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow().to_pandas()
     out = np.zeros(rows << (width_bits - 6), dtype=np.uint64)
     out[packed["at"].to_numpy(np.int64)] = packed["bits"].to_numpy(np.int64).view(np.uint64)
     return out
