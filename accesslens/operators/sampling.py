@@ -5,30 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Strata up to this many rows are sampled exactly (random order, first s
-# rows); larger strata by independent draws. Both keep every row of a
-# stratum equally likely.
-EXACT_STRATUM_ROWS = 200_000
+BUCKET_BITS = 12
 
 
 def sample_requests_by_operation(records: DataFrame, fraction: float = 0.01, minimum: int = 5, seed: int = 42) -> DataFrame:
-    """A sample with about ``fraction`` of each operation's rows and at least
-    ``minimum`` (or all) rows of every operation.
+    """A sample of each operation's rows: ``fraction`` of them, but at least
+    ``minimum`` (or all).
 
-    Small strata take exactly max(min(n, minimum), round(fraction * n)) rows
-    by a random key; a window sorts only those small strata. Large strata,
-    where the minimum cannot bind, keep each row with probability
-    ``fraction``, so no stratum is ever sorted or gathered in one task.
-    The same seed over the same input gives the same sample.
+    Every row gets a key, a hash of its contents and the seed, and the rows with
+    the smallest keys are taken. Row counts per bucket of keys show which
+    buckets are taken whole; only the last one is sorted. The same seed gives
+    the same rows, however the files are split.
     """
-    keyed = records.withColumn("_u", F.rand(seed)).withColumn("_op", F.col("operationName"))
-    sizes = records.groupBy(F.col("operationName").alias("_op")).agg(F.count(F.lit(1)).alias("_n"))
-    target = F.greatest(F.least(F.col("_n"), F.lit(minimum)), F.round(F.col("_n") * fraction)).cast("bigint")
-    # One row per operation name; AQE broadcasts it when it is small.
-    joined = keyed.join(sizes.withColumn("_target", target), keyed["_op"].eqNullSafe(sizes["_op"])).drop(sizes["_op"])
-    small = joined.where(F.col("_n") <= EXACT_STRATUM_ROWS)
-    rank = F.row_number().over(Window.partitionBy("_op").orderBy("_u"))
-    small_pick = small.withColumn("_r", rank).where(F.col("_r") <= F.col("_target")).drop("_r")
-    large_pick = joined.where(F.col("_n") > EXACT_STRATUM_ROWS).where(F.col("_u") < fraction)
-    cols = ["container", "blob_path", "time", "correlationId", "operationName"]
-    return small_pick.select(*cols).unionByName(large_pick.select(*cols))
+    columns = ["container", "blob_path", "time", "correlationId", "operationName"]
+    key = F.xxhash64(*records.columns, F.lit(seed))
+    keyed = records.select(*columns, key.alias("_key"), F.shiftrightunsigned(key, 64 - BUCKET_BITS).alias("_bucket"))
+    counts = keyed.groupBy(F.col("operationName").alias("_op"), F.col("_bucket").alias("_b")).agg(F.count("*").alias("_rows"))
+    stratum = Window.partitionBy("_op")
+    earlier = stratum.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    n = F.sum("_rows").over(stratum)
+    target = F.greatest(F.least(n, F.lit(minimum)), F.round(n * fraction)).cast("bigint")
+    taken = counts.withColumn("_left", target - F.coalesce(F.sum("_rows").over(earlier), F.lit(0))).where("_left > 0")
+    held = keyed.join(taken, keyed["operationName"].eqNullSafe(taken["_op"]) & (F.col("_bucket") == F.col("_b")))
+    whole = held.where("_rows <= _left").select(*columns)
+    rank = F.row_number().over(Window.partitionBy("_op", "_b").orderBy("_key"))
+    last = held.where("_rows > _left").withColumn("_rank", rank).where("_rank <= _left").select(*columns)
+    return whole.unionByName(last)

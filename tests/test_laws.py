@@ -379,3 +379,11 @@ def test_caller_error_bursts(spark):
                                "container string, blob_path string, time string, callerIpAddress string, statusCode string, uri string")
     got = [(r.address, r.minute.isoformat(), r.requests, r.errors) for r in caller_error_bursts(df).collect()]
     assert got == [("10.0.0.1", "2026-03-01T06:10:00", 10, 9)]
+
+
+def test_sample_keeps_the_minimum_of_a_large_stratum_and_ignores_file_splits(spark):
+    from accesslens.operators.sampling import sample_requests_by_operation
+
+    rows = spark.range(250_000).selectExpr("'c' container", "'p' blob_path", "'t' time", "cast(id as string) correlationId", "'GetBlob' operationName")
+    ids = lambda df: sorted(r["correlationId"] for r in sample_requests_by_operation(df, fraction=1e-6, minimum=5).collect())
+    assert len(ids(rows)) == 5 and ids(rows) == ids(rows.repartition(7))
