@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.functions import hour_start
-from accesslens.operators.view import count_if, n_rows, requests_view
+from accesslens.operators.view import end_of_data, count_if, n_rows, requests_view
 
 FEATURES = ("read_share", "write_share", "delete_share", "error_share", "size")
 
@@ -165,13 +165,12 @@ FORECAST_DAYS = 7
 
 
 def hourly_volume_forecast(records: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
-    """Requests per account for each hour of the day after the data ends:
+    """Requests per account for each hour of the day after the last complete one:
     the mean count of the same hour of day over the last ``days`` days
     (hours without requests count 0), a seasonal-average forecast."""
     v = requests_view(records).where(F.col("ts").isNotNull())
     per_hour = v.groupBy("account", hour_start("ts").alias("hour")).agg(n_rows().alias("n"))
-    last = per_hour.agg(F.max("hour")).scalar()
-    day_after = F.date_trunc("day", last) + F.expr("make_dt_interval(1)")
+    day_after = end_of_data(v)
     window_start = day_after - F.expr(f"make_dt_interval({int(days)})")
     recent = per_hour.where((F.col("hour") >= window_start) & (F.col("hour") < day_after))
     by_hod = recent.groupBy("account", F.hour("hour").alias("hod")).agg((F.sum("n") / F.lit(days)).alias("forecast"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from accesslens.functions import range_end, range_start
 from accesslens.operators.latency import nearest_rank
-from accesslens.operators.view import REQUESTS_VIEW_SQL, count_if, n_rows, requests_view, sum_or_zero
+from accesslens.operators.view import REQUESTS_VIEW_SQL, count_if, end_of_data, n_rows, requests_view, sum_or_zero
 
 
 # Length of a full-block ranged read (4 MiB), the usual SDK download chunk.
@@ -152,10 +152,13 @@ COOL_DAYS = 14
 
 
 def access_tier_advice(records: DataFrame, hot_reads: int = HOT_READS_PER_WEEK, cool_days: int = COOL_DAYS) -> DataFrame:
-    """A storage tier per object from how often and how recently it is read,
-    how many bytes its reads move and how often it is rewritten."""
+    """A storage tier per object from how often it is read and how recently it was read or written.
+
+    An object is idle since its last read or write; a fresh object that nobody
+    has read yet is not archived. Times count back from the end of the data.
+    """
     v = requests_view(records).where(F.col("ts").isNotNull() & F.col("uri").isNotNull())
-    latest = v.agg(F.max("ts")).scalar()
+    latest = end_of_data(v)
     folder = F.col("folder")
     week_ago = latest - F.expr("make_dt_interval(7)")
     per = v.groupBy("account", "object").agg(
@@ -163,15 +166,18 @@ def access_tier_advice(records: DataFrame, hot_reads: int = HOT_READS_PER_WEEK,
         count_if((folder == "read") & (F.col("ts") >= week_ago)).alias("reads_last_week"),
         count_if(folder == "write").alias("writes"),
         F.max(F.when(folder == "read", F.col("ts"))).alias("last_read"),
+        F.max(F.when(folder == "write", F.col("ts"))).alias("last_write"),
         sum_or_zero(F.col("properties.responseBodySize"), folder == "read").alias("bytes_read"),
     )
-    idle_days = F.floor((F.unix_seconds(latest) - F.unix_seconds("last_read")) / 86400).cast("int")
+    last_use = F.greatest("last_read", "last_write")
+    idle_days = F.greatest(F.floor((F.unix_seconds(latest) - F.unix_seconds(last_use)) / 86400), F.lit(0)).cast("int")
+    idle_days = F.when(last_use.isNotNull(), idle_days)
     tier = (
         F.when(F.col("reads_last_week") >= hot_reads, F.lit("hot"))
-        .when(F.col("last_read").isNotNull() & (idle_days <= cool_days), F.lit("cool"))
+        .when(idle_days <= cool_days, F.lit("cool"))
         .otherwise(F.lit("archive"))
     )
-    return per.select("account", "object", "reads", "reads_last_week", "writes", "bytes_read", "last_read", idle_days.alias("idle_days"), tier.alias("tier"))
+    return per.select("account", "object", "reads", "reads_last_week", "writes", "bytes_read", "last_read", "last_write", idle_days.alias("idle_days"), tier.alias("tier"))
 
 
 # Reference SQL (DuckDB) of the object queries.

@@ -53,6 +53,17 @@ def sum_or_zero(value, cond=None) -> F.Column:
     return F.coalesce(F.sum(v), F.lit(0)).cast("bigint")
 
 
+def end_of_data(view: DataFrame) -> F.Column:
+    """Midnight after the last day with at least half the median daily requests.
+
+    A day that is only partly delivered, or a few records dated in the future,
+    do not move it.
+    """
+    daily = view.where(F.col("ts").isNotNull()).groupBy(F.date_trunc("day", "ts").alias("day")).agg(n_rows().alias("n"))
+    usual = daily.agg(F.median("n")).scalar()
+    return daily.where(F.col("n") * 2 >= usual).agg(F.max("day") + F.expr("make_dt_interval(1)")).scalar()
+
+
 # Reference SQL (DuckDB): the same derived keys as ``requests_view``, as a CTE
 # named ``r`` over the access_records view. Query statements below and in the
 # other operator modules start from it.

@@ -8,11 +8,13 @@ the most requests.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesslens.operators import callers, errors, latency, objects, provenance, quality, share_queries, traffic
-from accesslens.session import apply_job_settings
+from accesslens.operators import callers, costs, errors, latency, objects, provenance, quality, share_queries, traffic
+from accesslens.session import apply_job_settings, scratch_dir
 from accesslens.sources.tables import read_table as _read_table
 
 
@@ -101,18 +103,19 @@ def duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_records(records(spark, tables_dir))
 
 
-def dedupe_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each distinct access record once with its number of copies (the
-    identifying columns; ``write_deduplicated_records`` keeps all)."""
-    return quality.dedupe_summary(quality.dedupe_records(records(spark, tables_dir)))
+def _new_folder(spark: SparkSession, name: str) -> str:
+    return f"{scratch_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def write_deduplicated_records(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
-    """Write each distinct access record once, with the input's columns, as
-    Parquet at ``path``; returns the written table."""
+def dedupe_records(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write each distinct access record once, with the input's columns, as Parquet at ``path`` (a new
+    folder in the shared scratch space by default); returns the identifying columns and copies."""
     recs = records(spark, tables_dir)
-    quality.dedupe_records(recs).select(*recs.columns).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    grouped = _new_folder(spark, "grouped")
+    quality.dedupe_records(recs).write.parquet(grouped)
+    deduped = spark.read.parquet(grouped)
+    deduped.select(*recs.columns).write.parquet(path or _new_folder(spark, "deduplicated"))
+    return quality.dedupe_summary(deduped)
 
 
 def quarantine_lines(spark: SparkSession, tables_dir: str, quarantine_path: str) -> DataFrame:
@@ -488,8 +491,13 @@ def failure_probability_model(spark: SparkSession, tables_dir: str) -> DataFrame
     return models.failure_probability_model(records(spark, tables_dir))
 
 
+def operation_cost_estimate(spark: SparkSession, tables_dir: str, rates: DataFrame | None = None) -> DataFrame:
+    """Transactions by billing class, bytes and cost per account and day, from a table of rates (item, price)."""
+    return costs.operation_cost_estimate(records(spark, tables_dir), rates)
+
+
 def hourly_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Requests per account for each hour of the day after the data ends: the mean count of the same
+    """Requests per account for each hour of the day after the last complete one: the mean count of the same
     hour of day over the last ``days`` days (hours without requests count 0), a seasonal-average
     forecast."""
     from accesslens.operators import models

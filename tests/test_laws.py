@@ -209,10 +209,14 @@ def test_file_health_brute_force(spark, tables):
 def test_forecast_is_mean_of_last_week(spark, tables):
     rows = q.hourly_volume_forecast(spark, tables).collect()
     counts = _view(tables, "SELECT account, date_trunc('hour', ts) AS h, count(*) FROM r WHERE ts IS NOT NULL GROUP BY ALL")
-    last = max(h for _, h, _ in counts)
     import datetime as dt
+    import statistics
 
-    day_after = dt.datetime(last.year, last.month, last.day) + dt.timedelta(days=1)
+    daily = collections.Counter()
+    for _, h, n in counts:
+        daily[dt.datetime(h.year, h.month, h.day)] += n
+    usual = statistics.median(daily.values())
+    day_after = max(d for d, n in daily.items() if 2 * n >= usual) + dt.timedelta(days=1)
     start = day_after - dt.timedelta(days=7)
     sums = collections.Counter()
     for a, h, n in counts:
@@ -239,18 +243,40 @@ def test_failure_model_is_evaluated_on_held_out_rows(spark, tables):
     assert 0.0 <= rows[0].heldout_auc <= 1.0
 
 
-def test_tier_advice_rules(spark, tables):
-    rows = q.access_tier_advice(spark, tables).collect()
-    keys = [(r.account, r.object) for r in rows]
-    assert len(keys) == len(set(keys))
-    for r in rows:
-        if r.reads_last_week >= 10:
-            assert r.tier == "hot"
-        elif r.last_read is not None and r.idle_days <= 14:
-            assert r.tier == "cool"
-        else:
-            assert r.tier == "archive"
-        assert r.reads_last_week <= r.reads
+def _made_up_records(spark, requests):
+    """Requests made up for the test, as (folder, object, time)."""
+    path = (
+        "logs/{}/subscriptions/s/resourceGroups/rg/providers/Microsoft.Storage/storageAccounts/acct/"
+        "blobServices/default/y=2026/m=03/d=01/h=05/m=00/f.json"
+    )
+    rows = [(path.format(f), t, None, None, o, None) for f, o, t in requests]
+    sizes = "properties struct<responseBodySize:bigint,requestBodySize:bigint>"
+    return spark.createDataFrame(rows, f"blob_path string, time string, callerIpAddress string, statusCode string, uri string, {sizes}")
+
+
+def test_tiers_and_forecast_ignore_a_stray_future_record(spark):
+    from accesslens.operators.models import hourly_volume_forecast
+    from accesslens.operators.objects import access_tier_advice
+
+    busy = [("read", "busy", f"2026-03-{d:02}T05:00:0{s}Z") for d in range(1, 31) for s in range(4)]
+    others = [("write", "fresh", "2026-03-29T01:00:00Z"), ("write", "old", "2026-03-02T01:00:00Z"), ("read", "stray", "2099-01-01T00:00:00Z")]
+    df = _made_up_records(spark, busy + others + [("delete", "gone", "2026-03-30T00:00:00Z")])
+    tiers = {r.object: (r.tier, r.idle_days) for r in access_tier_advice(df).collect()}
+    assert tiers == {"busy": ("hot", 0), "fresh": ("cool", 1), "old": ("archive", 28), "stray": ("cool", 0), "gone": ("archive", None)}
+    forecast = {r.hour.isoformat(): r.forecast for r in hourly_volume_forecast(df).collect()}
+    assert forecast["2026-03-31T05:00:00"] == 4.0 and len(forecast) == 24
+
+
+def test_cost_follows_the_rates(spark, tables):
+    from accesslens.operators.costs import default_rates
+
+    rates = default_rates(spark)
+    once = {(r.account, r.day): r.cost for r in q.operation_cost_estimate(spark, tables).collect()}
+    doubled = q.operation_cost_estimate(spark, tables, rates.selectExpr("item", "price * 2 AS price")).collect()
+    assert once and all(math.isclose(r.cost, 2 * once[r.account, r.day]) for r in doubled)
+    for bad in (rates.where("item <> 'list'"), rates.union(rates.where("item = 'gib'"))):
+        with pytest.raises(ValueError, match="rate table"):
+            q.operation_cost_estimate(spark, tables, bad)
 
 
 def test_dedupe_copies_sum_to_input(spark, tables):
@@ -325,7 +351,8 @@ def test_schema_drift_brute_force(spark, tables):
 
 
 def test_deduplicated_table_and_quarantine_table(spark, tables, tmp_dir):
-    deduped = q.write_deduplicated_records(spark, tables, os.path.join(tmp_dir, "dedup"))
+    q.dedupe_records(spark, tables, os.path.join(tmp_dir, "dedup"))
+    deduped = spark.read.parquet(os.path.join(tmp_dir, "dedup"))
     con = duck(tables)
     assert deduped.columns == [d[0] for d in con.execute("SELECT * FROM access_records LIMIT 0").description]
     assert deduped.count() == con.execute("SELECT count(*) FROM (SELECT DISTINCT * FROM access_records)").fetchone()[0]
