@@ -4,7 +4,11 @@ The model is a trie of byte contexts with the counts of the byte that followed.
 A byte that a context has never seen costs an escape to the next shorter
 context, where the bytes of the longer one are excluded. Counts come from the
 whole training corpus; the trie then keeps its most frequent contexts, as many
-as ``contexts`` allows, so the model has a fixed size however large the corpus is.
+as ``contexts`` allows, so that it fits every worker.
+
+Above the trie stands a dictionary of every word of the training corpus, which
+grows with it and stays a distributed table. The probability of a word is the
+weighted mean of its share of all training words and of its spelling byte by byte.
 
 The trie is flattened into a table of one row per context, which gives the log
 probability of each next byte and the context that follows.
@@ -27,6 +31,7 @@ from accesslens.llm.words import Words, split_words, text_chunks
 DEPTH = 5
 CONTEXTS = 60_000  # fits 16-bit row numbers; about 90 MB in each Python worker
 HEAD_WORDS = 1 << 18
+SPELLING = 0.75  # weight of the trie beside the dictionary
 END = 10  # follows the last word of a text; also fills the context before the first one
 SPACE = 32
 LANES = 4096
@@ -166,7 +171,7 @@ class ByteModel:
 
 
 def code_lengths(stream: np.ndarray, bounds: np.ndarray, chance: np.ndarray, after: np.ndarray) -> np.ndarray:
-    """Log10 probability of every text of a stream.
+    """Log10 probability of every word of a stream (with the space after it) and of every end, in order.
 
     A context spans DEPTH bytes, so the stream is walked in many lanes at once,
     each warmed up with the bytes before it.
@@ -184,7 +189,21 @@ def code_lengths(stream: np.ndarray, bounds: np.ndarray, chance: np.ndarray, aft
         state = after[cell].astype(np.int64)
     flat = scores.T.ravel()[: len(stream)].astype(np.float64)
     flat[(bounds[:-1, None] + np.arange(DEPTH)).ravel()] = 0
-    return np.add.reduceat(flat, bounds[:-1])
+    begins = np.zeros(len(stream), dtype=bool)
+    begins[bounds[:-1] + DEPTH] = True
+    begins[1:] |= stream[:-1] == SPACE
+    return np.add.reduceat(flat, np.flatnonzero(begins))
+
+
+def with_dictionary(spelled: np.ndarray, seen: np.ndarray, total: int) -> np.ndarray:
+    """Log10 probability of tokens that occur ``seen`` times among ``total`` training tokens.
+
+    ``spelled`` is their log10 probability under the trie, which counts alone without training tokens.
+    """
+    if not total:
+        return spelled
+    listed = np.log(np.maximum(seen, np.finfo(np.float64).tiny) / total * (1 - SPELLING))
+    return np.logaddexp(spelled * np.log(10) + np.log(SPELLING), np.where(seen > 0, listed, -np.inf)) / np.log(10)
 
 
 def score_texts(docs: DataFrame, train: DataFrame, keep: list[str]) -> DataFrame:
@@ -193,7 +212,7 @@ def score_texts(docs: DataFrame, train: DataFrame, keep: list[str]) -> DataFrame
     Words are lower-cased (A-Z) and white space between them counts as one
     space. Returns the columns ``keep`` with n_tokens (words plus one end),
     n_known (those that occur in training), train_tokens, base_score (a unigram
-    word model with add-one smoothing) and score. NULL and empty texts hold the
+word model with add-one smoothing) and score. NULL and empty texts hold the
     end alone. Without training texts every byte is equally likely.
     """
     spark = docs.sparkSession
@@ -217,28 +236,40 @@ def score_texts(docs: DataFrame, train: DataFrame, keep: list[str]) -> DataFrame
             hashes = split.hashes.view(np.int64)
             found = np.minimum(np.searchsorted(keys, hashes), max(len(keys) - 1, 0))
             known = keys[found] == hashes if len(keys) else np.zeros(len(hashes), dtype=bool)
-            weight = np.zeros(len(hashes) + 1)
-            weight[1:][known] = np.log10(seen[found[known]] + 1)
+            times = np.zeros(len(hashes), dtype=np.int64)
+            times[known] = seen[found[known]]
             per_text = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[split.first])
+            spelled = code_lengths(*byte_stream(split), chance, after)
+            ends = split.first[1:] + np.arange(batch.num_rows)
+            is_word = np.ones(len(spelled), dtype=bool)
+            is_word[ends] = False
+            end_score = with_dictionary(spelled[ends], np.full(batch.num_rows, texts), total)
+            spelled = spelled[is_word]
             rare = np.concatenate([[0], np.cumsum(~known)])[split.first]
             yield pa.RecordBatch.from_arrays(
                 [
                     *(batch.column(c) for c in keep),
                     pa.array(split.counts + 1, type=pa.int64()),
                     pa.array(per_text(known), type=pa.int64()),
-                    pa.array(np.diff(np.cumsum(weight)[split.first])),
-                    pa.array(code_lengths(*byte_stream(split), chance, after)),
-                    pa.ListArray.from_arrays(pa.array(rare, type=pa.int32()), pa.array(hashes[~known])),
+                    pa.array(per_text(np.log10(times + 1))),
+                    pa.array(per_text(with_dictionary(spelled, times, total)) + end_score),
+                    pa.ListArray.from_arrays(
+                        pa.array(rare, type=pa.int32()),
+                        pa.StructArray.from_arrays([pa.array(hashes[~known]), pa.array(spelled[~known], type=pa.float32())], names=["key", "spelled"]),
+                    ),
                 ],
                 names=[*keep, "n_tokens", "n_head", "head_weight", "score", "rare"],
             )
 
     kept = docs.select(*keep, F.coalesce("text", F.lit("")).alias("text"))
-    added = "n_tokens long, n_head long, head_weight double, score double, rare array<long>"
+    added = "n_tokens long, n_head long, head_weight double, score double, rare array<struct<key:long,spelled:float>>"
     scored = kept.mapInArrow(score, extended(kept, keep, added))
     scored = staged(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
-    looked_up = scored.select("row", F.explode("rare").alias("key")).join(words.where(~frequent), "key")
-    rare = looked_up.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_weight"))
+    looked_up = scored.select("row", F.inline("rare")).join(words.where(~frequent), "key")
+    # By how many powers of ten the dictionary's part exceeds that of the trie, which ``score`` holds already.
+    likelier = F.log10(F.col("n") * (1 - SPELLING) / SPELLING / F.lit(max(total, 1))) - F.col("spelled")
+    gain = F.when(likelier > 100, likelier).otherwise(F.log10(1 + F.pow(F.lit(10.0), F.least(likelier, F.lit(100.0)))))
+    rare = looked_up.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_weight"), F.sum(gain).alias("gain"))
     or_zero = lambda c: F.coalesce(c, F.lit(0))
     end_weight = float(np.log10(texts + 1))
     return scored.join(rare, "row", "left").select(
@@ -247,7 +278,7 @@ def score_texts(docs: DataFrame, train: DataFrame, keep: list[str]) -> DataFrame
         (F.col("n_head") + or_zero("n_rare") + int(texts > 0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("head_weight") + or_zero("rare_weight") + end_weight - F.col("n_tokens") * float(np.log10(total + kinds + 1))).alias("base_score"),
-        "score",
+        (F.col("score") + or_zero("gain")).alias("score"),
     )
 
 

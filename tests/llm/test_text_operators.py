@@ -94,6 +94,21 @@ def test_scores_are_probabilities_and_base_counts_words(spark, texts):
     assert scoring.score_texts(docs, docs.limit(0), ["doc_id"]).where("score is null or n_known > 0").count() == 0
 
 
+def test_rare_words_score_the_same_joined_or_broadcast(spark, texts, monkeypatch):
+    docs = frame(spark, [r for r in texts if r[0] is not None and r[0] != 73])
+    score = lambda: {r["doc_id"]: r["score"] for r in scoring.score_texts(docs, docs.where("doc_id < 40"), ["doc_id"]).collect()}
+    broadcast = score()
+    monkeypatch.setattr(scoring, "HEAD_WORDS", 100)
+    joined = score()
+    assert all(math.isclose(joined[d], broadcast[d], rel_tol=1e-5) for d in broadcast)
+
+
+def test_words_learned_from_a_larger_corpus_are_likelier(spark, texts):
+    docs = frame(spark, texts)
+    score = lambda seen: scoring.score_texts(docs.where("doc_id = 74"), docs.where(f"doc_id < {seen}"), ["doc_id"]).first()["score"]
+    assert score(4) < score(12) < score(40)
+
+
 def test_every_context_predicts_a_distribution(spark, texts):
     grams = scoring.corpus_counts(frame(spark, texts)).where("kind = 'gram'")
     chance, after = scoring.flatten_trie(scoring.frequent_contexts(grams, 500))
