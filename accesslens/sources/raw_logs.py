@@ -20,7 +20,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
 from pyspark.sql import types as T
 
 from accesslens.functions.paths import layout_category
@@ -29,7 +28,12 @@ from accesslens.session import session_conf
 
 # Raw text of a line the JSON reader could not read cleanly.
 CORRUPT = "_corrupt_record"
-RAW_WITH_CORRUPT = T.StructType(RAW_RECORD.fields + [T.StructField(CORRUPT, T.StringType())])
+
+# A line is parsed inside an object, before this key. The parser reaches the key
+# only if the line is complete JSON.
+COMPLETE = "line is complete"
+PARSED_LINE = T.StructType([T.StructField("records", T.ArrayType(RAW_RECORD)), T.StructField(COMPLETE, T.IntegerType())])
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Folder levels above the per-account trees, fixed by the layout.
 ACCOUNT_LEVEL = "logs/{cats}/subscriptions/*/resourceGroups/*/providers/Microsoft.Storage/storageAccounts/*"
@@ -77,22 +81,42 @@ def scan_logs(
     wanted = [c for c in CATEGORIES if c in set(categories)]
     roots = [root] if isinstance(root, str) else list(root)
     paths = [p for r in roots for p in account_roots(spark, r, wanted)]
-    reader = spark.read.option("recursiveFileLookup", "true").option("columnNameOfCorruptRecord", CORRUPT)
-    reader = reader.option("allowSingleQuotes", "false")
-    if not infer:
-        reader = reader.schema(RAW_WITH_CORRUPT)
-    if paths:
-        # List every account tree in its own task, however few there are.
-        with session_conf(spark, "spark.sql.sources.parallelPartitionDiscovery.threshold", "1"):
-            raw = reader.json(paths)
-    else:
-        raw = spark.createDataFrame([], RAW_WITH_CORRUPT).withColumn("_file", F.lit(None).cast("string"))
-        raw = raw.select(*RAW_WITH_CORRUPT.names, F.struct(F.col("_file").alias("file_path")).alias("_metadata"))
-    return tag_lines(raw).where(F.col("category").isin(*wanted))
+    reader = spark.read.option("recursiveFileLookup", "true")
+    if not paths:
+        nowhere = F.struct(F.lit(None).cast("string").alias("file_path")).alias("_metadata")
+        return line_records(spark.createDataFrame([], "value string").select("value", nowhere))
+    # List every account tree in its own task, however few there are.
+    with session_conf(spark, "spark.sql.sources.parallelPartitionDiscovery.threshold", "1"):
+        if infer:
+            found = tag_lines(reader.options(columnNameOfCorruptRecord=CORRUPT, allowSingleQuotes="false").json(paths))
+        else:
+            found = line_records(reader.text(paths).select("value", "_metadata"))
+    return found.where(F.col("category").isin(*wanted))
+
+
+def line_records(lines: DataFrame) -> DataFrame:
+    """The records of text lines (``value``, ``_metadata``), with ``category`` and ``source_file``.
+
+    A blank line gives no row and an array of objects one row each. Any other
+    line that is not exactly one JSON object (cut off, followed by more text, a
+    number) gives one row of NULL fields. A value of the wrong type is NULL and
+    leaves the other fields of its line alone.
+    """
+    line, path = F.regexp_replace("value", "^\ufeff", ""), F.col("_metadata.file_path")
+    is_array = line.rlike(r"^\s*\[")
+    array = F.when(is_array, line).otherwise(F.concat(F.lit("["), line, F.lit("]")))
+    whole = F.concat(F.lit('{"records":'), array, F.lit(f',"{COMPLETE}":1}}'))
+    parsed = lines.where(line.rlike(r"[^\s\p{Z}]")).select(
+        F.from_json(whole, PARSED_LINE, STRICT_JSON).alias("line"), is_array.alias("is_array"), layout_category(path).alias("category"), path.alias("source_file")
+    )
+    records = F.col("line.records")
+    usable = F.col("line")[COMPLETE].isNotNull() & F.forall(records, lambda r: r.isNotNull()) & (F.col("is_array") | (F.size(records) == 1))
+    found = F.when(usable, records).otherwise(F.array(F.lit(None).cast(RAW_RECORD)))
+    return parsed.select(F.explode(found).alias("record"), "category", "source_file").select("record.*", "category", "source_file")
 
 
 def tag_lines(raw: DataFrame) -> DataFrame:
-    """Blank unreadable lines and add ``category`` and ``source_file``.
+    """Blank unreadable lines of an inferred scan and add ``category`` and ``source_file``.
 
     The reader keeps the fields it parsed before a syntax error (a truncated
     object yields its first fields). A line that is not valid JSON carries no

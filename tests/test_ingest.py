@@ -15,6 +15,7 @@ from accesslens.plans import ingest as ingest_plans
 from accesslens.plans.ingest import ingest_all_shares, ingest_share, refresh_changed_hours, share_rows
 from accesslens.schema import TABLE_NAMES
 from accesslens.sources.raw_logs import scan_logs
+from accesslens.streaming.ingest_stream import read_streamed_table, start_share_ingest
 
 PREFIX = "subscriptions/s1/resourceGroups/rg1/providers/Microsoft.Storage/storageAccounts/acct1/blobServices/default"
 
@@ -108,6 +109,19 @@ def test_rows_follow_the_line_rules(spark, tree, tmp_dir):
     assert delete.timestamp == dt.datetime(2026, 3, 2, 8)
 
 
+def test_lines_that_are_not_one_json_object_have_no_fields(spark, tmp_dir):
+    good = record("2026-03-01T05:10:00Z", "ReadFile")
+    # Deliberately damaged lines, made up for this test.
+    bad = [good + " trailing", good + good, f"{good},{good}", good + ',"x":1', good[:-5], good.replace('"', "'"), '{"durationMs": NaN, "time": "x"}', "5", '"text"', "[1, 2]", f"[{good}, 5]", f"[{good}] x"]
+    root = os.path.join(tmp_dir, "share")
+    write_file(root, rel("read", 1, 5), [good, *bad, "[]", f" [{good}, {good}] "])
+    stream = start_share_ingest(spark, root, os.path.join(tmp_dir, "streamed"), os.path.join(tmp_dir, "checkpoint"))
+    stream.awaitTermination()
+    for rows in (share_rows(spark, root).collect(), read_streamed_table(spark, os.path.join(tmp_dir, "streamed")).collect()):
+        assert sum(r.operationName == "ReadFile" and r.hour == 5 for r in rows) == 3
+        assert sum(all(v is None for v in r) for r in rows) == len(bad) == len(rows) - 3
+
+
 def test_single_scan_equals_union_of_category_scans(spark, tree):
     single = share_rows(spark, tree).drop("timestamp", "rangeStart", "rangeEnd", "year", "month", "day", "hour")
     parts = {c: flatten(scan_logs(spark, tree, [c]), c) for c in ("read", "write", "delete")}
@@ -172,7 +186,7 @@ def test_merge_with_no_new_rows_changes_nothing(spark, tmp_dir):
 
 def test_ingest_plan_is_one_scan_without_python(spark, tree):
     plan = share_rows(spark, tree)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("FileScan json") == 1
+    assert plan.count("FileScan text") == 1 and plan.count("FileScan") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
