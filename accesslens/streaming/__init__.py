@@ -1,7 +1,7 @@
 """Structured Streaming jobs: incremental share ingest, live windowed request
 counts and error alerts, and compaction of a streamed share table."""
 
-from accesslens.streaming.compaction import compact_complete_hours
+from accesslens.streaming.compaction import compact_complete_hours, read_with_compacted
 from accesslens.streaming.ingest_stream import start_share_ingest, streamed_share_rows
 from accesslens.streaming.windows import (
     current_results,
@@ -14,6 +14,7 @@ __all__ = [
     "compact_complete_hours",
     "current_results",
     "error_alerts",
+    "read_with_compacted",
     "start_share_ingest",
     "start_window_stream",
     "streamed_share_rows",

@@ -94,10 +94,16 @@ def test_compaction_keeps_rows_and_merges_files(spark, tmp_dir):
     # Nothing changed: nothing is rewritten.
     assert compaction.compact_complete_hours(spark, table, packed, complete_before="2026-03-02 00:00:00").count() == 0
     # A late record for the compacted hour makes it rewritten once more.
+    whole = lambda: _sorted(compaction.read_with_compacted(spark, table, packed).collect())
+    assert whole() == _sorted(streamed.collect())
     write_file(landing, rel("read", 2, 9, "late.json"), [record("2026-03-01T05:59:00Z", "GetBlob")])
+    write_file(landing, rel("read", 3, 9, "open.json"), [record("2026-03-03T09:00:00Z", "GetBlob"), '{"operationName": "no time"}'])
     ingest_stream.start_share_ingest(spark, landing, table, ckpt).awaitTermination()
+    everything = _sorted(ingest_stream.read_streamed_table(spark, table).collect())
+    assert whole() == everything and len(everything) == 7
     again = compaction.compact_complete_hours(spark, table, packed, complete_before="2026-03-02 00:00:00")
     assert [(r.hour, r.rows) for r in again.collect()] == [(5, 5)]
+    assert whole() == everything
     assert spark.read.parquet(packed).where(F.col("hour") == 5).count() == 5
 
 
