@@ -2,39 +2,38 @@
 
 The model is a trie of byte contexts with the counts of the byte that followed.
 A byte that a context has never seen costs an escape to the next shorter
-context, where the bytes of the longer one are excluded. Counts come from the
-whole training corpus; the trie then keeps its most frequent contexts, as many
-as ``contexts`` allows, so that it fits every worker.
+context, where the bytes of the longer one are excluded. The trie holds every
+context of the training corpus and stays a distributed table.
 
 Above the trie stands a dictionary of every word of the training corpus, which
 grows with it and stays a distributed table. The probability of a word is the
 weighted mean of its share of all training words and of its spelling byte by byte.
 
-The trie is flattened into a table of one row per context, which gives the log
-probability of each next byte and the context that follows.
+Every task holds the probabilities of the most frequent byte grams (a context of
+full length and its next byte); all others are looked up by a join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.llm.staging import extended, staged, stored
 from accesslens.llm.words import Words, split_words, text_chunks
 
 DEPTH = 5
-CONTEXTS = 60_000  # fits 16-bit row numbers; about 90 MB in each Python worker
+HEAD_GRAMS = 1 << 20  # 12 bytes each in every Python worker
 HEAD_WORDS = 1 << 18
 SPELLING = 0.75  # weight of the trie beside the dictionary
 END = 10  # follows the last word of a text; also fills the context before the first one
 SPACE = 32
-LANES = 4096
+NODES = 1 << 48  # a gram of DEPTH + 1 bytes is below this
+UNIFORM = float(np.log10(1 / 256))
 
 
 def byte_stream(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -97,109 +96,81 @@ def corpus_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "kind string, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
-def frequent_contexts(grams: DataFrame, contexts: int = CONTEXTS) -> pd.DataFrame:
-    """(depth, context, byte, n) of the most frequent contexts; shorter ones first among equals."""
-    depths = F.explode(F.array(*[F.struct(F.lit(d).alias("depth"), F.lit((1 << (8 * d)) - 1).alias("mask")) for d in range(DEPTH + 1)]))
+def trie_nodes(grams: DataFrame) -> DataFrame:
+    """(node, n, weight) of every context in ``grams`` and of every byte seen after it.
+
+    ``node`` is ``gram_node`` of the context and the byte, or ``escape_node`` of
+    the context. ``weight`` is the log10 probability of the byte, or what an
+    escape adds to that of the next shorter context. Each different next byte of
+    a context gives half a count to the escape.
+    """
     followers = (
-        grams.select("key", "n", depths.alias("at"))
-        .groupBy("at.depth", F.expr("(key >> 8) & at.mask").alias("context"), F.expr("cast(key & 255 as int)").alias("byte"))
+        grams.select("n", "key", F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth"))
+        .groupBy("depth", F.expr("key & (shiftleft(1L, 8 * (depth + 1)) - 1)").alias("gram"))
         .agg(F.sum("n").alias("n"))
+        .withColumn("context", F.shiftright("gram", 8))
+    )
+    totals = followers.groupBy("depth", "context").agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
+    seen = staged(followers.join(totals, ["depth", "context"]).withColumn("chance", (F.col("n") - 0.5) / F.col("total")), "followers")
+    shorter = seen.select((F.col("depth") + 1).alias("depth"), F.col("gram").alias("suffix"), F.col("chance").alias("shorter"))
+    longer = seen.withColumn("suffix", F.expr("gram & (shiftleft(1L, 8 * depth) - 1)")).join(shorter, ["depth", "suffix"], "left")
+    # Below the empty context all bytes are equally likely. Bytes seen after a context are excluded from its escape.
+    contexts = longer.groupBy("depth", "context").agg(
+        F.first("total").alias("total"), F.count("*").alias("kinds"), F.sum(F.coalesce("shorter", F.lit(1 / 256))).alias("excluded")
+    )
+    escape = F.log10(F.col("kinds") / 2 / F.col("total") / F.greatest(1 - F.col("excluded"), F.lit(1e-9)))
+    return seen.select(gram_node(F.col("depth"), F.col("gram")).alias("node"), "n", F.log10("chance").alias("weight")).union(
+        contexts.select(escape_node(F.col("depth"), F.shiftleft("context", 8)).alias("node"), F.col("total").alias("n"), escape.alias("weight"))
     )
-    totals = followers.groupBy("depth", "context").agg(F.sum("n").alias("total"))
-    kept = totals.orderBy(F.desc("total"), "depth", "context").limit(contexts).drop("total")
-    narrow = [F.col("depth").cast("tinyint"), "context", F.col("byte").cast("smallint"), "n"]
-    return followers.join(F.broadcast(kept), ["depth", "context"]).select(*narrow).toArrow().to_pandas()
 
 
-def flatten_trie(followers: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Log10 probability of each next byte, and the next context, for every context.
+def escape_node(depth: Column, gram: Column) -> Column:
+    return (depth.cast("long") * 2 * NODES) + gram.bitwiseAND(F.lit(~255))
 
-    Each different next byte of a context gives half a count to the escape. Row 0 is the empty context; below it all bytes are equally likely.
-    """
-    known = [np.unique(followers["context"][followers["depth"] == d]) for d in range(DEPTH + 1)]
-    if not len(known[0]):
-        return np.full((1, 256), np.log10(1 / 256), dtype=np.float32), np.zeros((1, 256), dtype=np.uint16)
-    first_row = np.cumsum([0, *map(len, known)])
-    chance = np.zeros((first_row[-1], 256), dtype=np.float32)
-    after = np.zeros(chance.shape, dtype=np.uint16)
-    used = np.unique(followers["byte"])
-
-    def find(contexts: np.ndarray, depth: int) -> np.ndarray:
-        """Row of each context at ``depth``, or -1."""
-        if not len(known[depth]):
-            return np.full(contexts.shape, -1)
-        at = np.minimum(np.searchsorted(known[depth], contexts), len(known[depth]) - 1)
-        return np.where(known[depth][at] == contexts, at + first_row[depth], -1)
-
-    def fill(depth: int, begin: int, end: int) -> None:
-        """Rows ``begin`` to ``end`` of the contexts of one depth; the shorter ones are there already."""
-        contexts, own = known[depth][begin:end], by_depth[depth]
-        own = own[(own["context"] >= contexts[0]) & (own["context"] <= contexts[-1])]
-        counts = np.zeros((len(contexts), 256), dtype=np.float32)
-        counts[np.searchsorted(contexts, own["context"]), own["byte"]] = own["n"]
-        shorter = chance[find(contexts & ((1 << (8 * (depth - 1))) - 1), depth - 1)] if depth else np.full((1, 256), 1 / 256)
-        seen = counts > 0
-        rest = np.where(seen, 0, shorter)
-        escape = np.where(seen.all(axis=1), 0, seen.sum(axis=1) / 2)[:, None]
-        lost = np.maximum(rest.sum(axis=1, keepdims=True), np.finfo(np.float32).tiny)
-        rows = slice(first_row[depth] + begin, first_row[depth] + begin + len(contexts))
-        kept = np.where(seen & (escape > 0), counts - 0.5, counts)
-        chance[rows] = (kept + rest / lost * escape) / counts.sum(axis=1, keepdims=True)
-        longer = (contexts[:, None] << 8) | used
-        target = np.full(longer.shape, -1)
-        for length in range(min(depth + 1, DEPTH), 0, -1):
-            target = np.where(target < 0, find(longer & ((1 << (8 * length)) - 1), length), target)
-        after[rows, used] = np.maximum(target, 0)
-
-    by_depth = [followers[followers["depth"] == d] for d in range(DEPTH + 1)]
-    for depth, contexts in enumerate(known):
-        for begin in range(0, len(contexts), 4096):
-            fill(depth, begin, begin + 4096)
-    np.maximum(chance, np.finfo(np.float32).tiny, out=chance)
-    return np.log10(chance, out=chance), after
-
-
-class ByteModel:
-    """A trie that travels as its counts; each Python worker flattens it once."""
-
-    def __init__(self, followers: pd.DataFrame) -> None:
-        self.followers = followers
-
-    @cached_property
-    def tables(self) -> tuple[np.ndarray, np.ndarray]:
-        return flatten_trie(self.followers)
-
-
-def code_lengths(stream: np.ndarray, bounds: np.ndarray, chance: np.ndarray, after: np.ndarray) -> np.ndarray:
-    """Log10 probability of every word of a stream (with the space after it) and of every end, in order.
-
-    A context spans DEPTH bytes, so the stream is walked in many lanes at once,
-    each warmed up with the bytes before it.
-    """
-    steps = -(-len(stream) // LANES)
-    padded = np.full(DEPTH + steps * LANES, END, dtype=np.uint8)
-    padded[DEPTH : DEPTH + len(stream)] = stream
-    begin = np.arange(LANES) * steps
-    state, scores = np.zeros(LANES, dtype=np.int64), np.empty((steps, LANES), dtype=np.float32)
-    chance, after = chance.ravel(), after.ravel()
-    for step in range(steps + DEPTH):
-        cell = state * 256 + padded[begin + step]
-        if step >= DEPTH:
-            scores[step - DEPTH] = chance[cell]
-        state = after[cell].astype(np.int64)
-    flat = scores.T.ravel()[: len(stream)].astype(np.float64)
-    flat[(bounds[:-1, None] + np.arange(DEPTH)).ravel()] = 0
-    begins = np.zeros(len(stream), dtype=bool)
-    begins[bounds[:-1] + DEPTH] = True
-    begins[1:] |= stream[:-1] == SPACE
-    return np.add.reduceat(flat, np.flatnonzero(begins))
-
-
-def with_dictionary(spelled: np.ndarray, seen: np.ndarray, total: int) -> np.ndarray:
+
+def gram_node(depth: Column, gram: Column) -> Column:
+    return (depth.cast("long") * 2 + 1) * NODES + gram
+
+
+def gram_scores(keys: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(key, log): log10 probability of the last byte of each distinct ``key`` after the bytes before it."""
+    depth = F.col("depth")
+    suffix = F.expr("key & (shiftleft(1L, 8 * (depth + 1)) - 1)")
+    steps = keys.select("key", F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth"))
+    steps = steps.select("key", F.explode(F.array(escape_node(depth, suffix), gram_node(depth, suffix))).alias("node"))
+    # Contexts of no or one byte are few and asked for by many keys.
+    short = F.col("node") < 4 * NODES
+    weights = nodes.select("node", "weight")
+    found = steps.where(short).join(F.broadcast(weights.where(short)), "node").union(steps.where(~short).join(weights.where(~short), "node"))
+    paths = found.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("node", "weight"))).alias("path"))
+    is_gram = lambda x: F.shiftright(x["node"], 48) % 2 == 1
+    log = F.aggregate("path", F.lit(UNIFORM), lambda log, x: F.when(is_gram(x), x["weight"]).otherwise(log + x["weight"]))
+    return paths.select("key", log.alias("log"))
+
+
+def looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``wanted`` are among the sorted ``keys``, and their values (0 for the others)."""
+    if not len(keys):
+        return np.zeros(len(wanted), dtype=bool), np.zeros(len(wanted), dtype=values.dtype)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    known = keys[at] == wanted
+    return known, np.where(known, values[at], 0)
+
+
+def with_dictionary(spelled: Column, seen: Column, total: int) -> Column:
     """Log10 probability of tokens that occur ``seen`` times among ``total`` training tokens.
 
     ``spelled`` is their log10 probability under the trie, which counts alone without training tokens.
     """
+    if not total:
+        return spelled
+    by_trie, listed = spelled + float(np.log10(SPELLING)), F.log10(seen * (1 - SPELLING) / total)
+    high, low = F.greatest(by_trie, listed), F.least(by_trie, listed)
+    return F.when(seen > 0, high + F.log10(1 + F.pow(F.lit(10.0), low - high))).otherwise(by_trie)
+
+
+def mixed(spelled: np.ndarray, seen: np.ndarray, total: int) -> np.ndarray:
+    """``with_dictionary`` for arrays."""
     if not total:
         return spelled
     listed = np.log(np.maximum(seen, np.finfo(np.float64).tiny) / total * (1 - SPELLING))
@@ -221,64 +192,81 @@ word model with add-one smoothing) and score. NULL and empty texts hold the
     words = counts.where("kind = 'word'").select("key", "n")
     n_words, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, kinds = n_words + texts, distinct + (texts > 0)
-    # Frequent words, HEAD_WORDS at most by this bound, go to every task; the others are joined.
+    # Frequent words, HEAD_WORDS at most by this bound, and frequent grams go to every task; the others are joined.
     frequent = F.col("n") * HEAD_WORDS >= total
     head = words.where(frequent).toArrow().to_pandas().sort_values("key")
-    model = spark.sparkContext.broadcast(
-        (head["key"].to_numpy(np.int64), head["n"].to_numpy(np.int64), ByteModel(frequent_contexts(counts.where("kind = 'gram'"))))
-    )
+    nodes = staged(trie_nodes(counts.where("kind = 'gram'")), "nodes")
+    whole = nodes.where(F.col("node") >= (2 * DEPTH + 1) * NODES).orderBy(F.desc("n"), "node").limit(HEAD_GRAMS)
+    grams = whole.select((F.col("node") - (2 * DEPTH + 1) * NODES).alias("key"), F.col("weight").cast("float")).toArrow().to_pandas().sort_values("key")
+    model = spark.sparkContext.broadcast(tuple(x.to_numpy() for x in (head["key"], head["n"], grams["key"], grams["weight"])))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, seen, trie = model.value
-        chance, after = trie.tables
+        keys, seen, gram_keys, gram_logs = model.value
         for batch in text_chunks(batches):
             split = split_words(batch.column("text"), lower=True)
-            hashes = split.hashes.view(np.int64)
-            found = np.minimum(np.searchsorted(keys, hashes), max(len(keys) - 1, 0))
-            known = keys[found] == hashes if len(keys) else np.zeros(len(hashes), dtype=bool)
-            times = np.zeros(len(hashes), dtype=np.int64)
-            times[known] = seen[found[known]]
-            per_text = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[split.first])
-            spelled = code_lengths(*byte_stream(split), chance, after)
-            ends = split.first[1:] + np.arange(batch.num_rows)
-            is_word = np.ones(len(spelled), dtype=bool)
-            is_word[ends] = False
-            end_score = with_dictionary(spelled[ends], np.full(batch.num_rows, texts), total)
-            spelled = spelled[is_word]
-            rare = np.concatenate([[0], np.cumsum(~known)])[split.first]
+            # Tokens are the words, with the space after each, and one end a text.
+            first = split.first + np.arange(batch.num_rows + 1)
+            is_word = np.ones(first[-1], dtype=bool)
+            is_word[first[1:] - 1] = False
+            sizes, hashes = np.ones(len(is_word), dtype=np.int64), np.zeros(len(is_word), dtype=np.int64)
+            sizes[is_word] += split.ends - split.starts
+            hashes[is_word] = split.hashes.view(np.int64)
+            known, times = looked_up(keys, seen, hashes)
+            known, times = known | ~is_word, np.where(is_word, times, texts)
+            asked = _grams(*byte_stream(split))
+            held, logs = looked_up(gram_keys, gram_logs, asked)
+            begins = np.cumsum(sizes) - sizes
+            spelled, missing = np.add.reduceat(logs.astype(np.float64), begins), np.add.reduceat((~held).astype(np.int64), begins)
+            left = ~known | (missing > 0)
+            per_text = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[first])
+            offsets = lambda x: pa.array(np.concatenate([[0], np.cumsum(x)]), type=pa.int32())
+            open_tokens = pa.StructArray.from_arrays(
+                [
+                    pa.array(hashes[left]),
+                    pa.array(times[left], mask=~known[left]),
+                    pa.array(spelled[left], type=pa.float32()),
+                    pa.ListArray.from_arrays(offsets(missing[left]), pa.array(asked[~held])),
+                ],
+                names=["key", "n", "spelled", "grams"],
+            )
             yield pa.RecordBatch.from_arrays(
                 [
                     *(batch.column(c) for c in keep),
                     pa.array(split.counts + 1, type=pa.int64()),
-                    pa.array(per_text(known), type=pa.int64()),
-                    pa.array(per_text(np.log10(times + 1))),
-                    pa.array(per_text(with_dictionary(spelled, times, total)) + end_score),
-                    pa.ListArray.from_arrays(
-                        pa.array(rare, type=pa.int32()),
-                        pa.StructArray.from_arrays([pa.array(hashes[~known]), pa.array(spelled[~known], type=pa.float32())], names=["key", "spelled"]),
-                    ),
+                    pa.array(per_text(known & is_word), type=pa.int64()),
+                    pa.array(per_text(np.where(known & is_word, np.log10(times + 1), 0))),
+                    pa.array(per_text(np.where(left, 0, mixed(spelled, times, total)))),
+                    pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(left)])[first], type=pa.int32()), open_tokens),
                 ],
-                names=[*keep, "n_tokens", "n_head", "head_weight", "score", "rare"],
+                names=[*keep, "n_tokens", "n_head", "head_weight", "score", "open"],
             )
 
     kept = docs.select(*keep, F.coalesce("text", F.lit("")).alias("text"))
-    added = "n_tokens long, n_head long, head_weight double, score double, rare array<struct<key:long,spelled:float>>"
+    added = "n_tokens long, n_head long, head_weight double, score double, open array<struct<key:long,n:long,spelled:float,grams:array<long>>>"
     scored = kept.mapInArrow(score, extended(kept, keep, added))
     scored = staged(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
-    looked_up = scored.select("row", F.inline("rare")).join(words.where(~frequent), "key")
-    # By how many powers of ten the dictionary's part exceeds that of the trie, which ``score`` holds already.
-    likelier = F.log10(F.col("n") * (1 - SPELLING) / SPELLING / F.lit(max(total, 1))) - F.col("spelled")
-    gain = F.when(likelier > 100, likelier).otherwise(F.log10(1 + F.pow(F.lit(10.0), F.least(likelier, F.lit(100.0)))))
-    rare = looked_up.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_weight"), F.sum(gain).alias("gain"))
+    tokens = scored.select("row", F.posexplode("open").alias("at", "token")).select("row", "at", "token.*")
+    asked = tokens.select("row", "at", F.explode("grams").alias("key"))
+    logs = asked.join(gram_scores(asked.select("key").distinct(), nodes), "key", "left")
+    rest = logs.groupBy("row", "at").agg(F.sum(F.coalesce("log", F.lit(UNIFORM))).alias("rest"))
     or_zero = lambda c: F.coalesce(c, F.lit(0))
+    # Only tokens with bytes left to look up meet those; the others hold their whole spelling.
+    spelled = tokens.where(F.size("grams") > 0).join(rest, ["row", "at"]).select("row", "key", "n", (F.col("spelled") + F.col("rest")).alias("spelled"))
+    spelled = spelled.union(tokens.where(F.size("grams") == 0).select("row", "key", "n", F.col("spelled").cast("double")))
+    rare = words.where(~frequent).select("key", F.col("n").alias("listed"))
+    done = spelled.where("n is not null").select("row", "spelled", "n", F.lit(None).cast("long").alias("listed"))
+    done = done.union(spelled.where("n is null").join(rare, "key", "left").select("row", "spelled", or_zero("listed"), "listed"))
+    added_up = done.groupBy("row").agg(
+        F.count("listed").alias("n_rare"), F.sum(F.log10(F.col("listed") + 1)).alias("rare_weight"), F.sum(with_dictionary(F.col("spelled"), F.col("n"), total)).alias("rest")
+    )
     end_weight = float(np.log10(texts + 1))
-    return scored.join(rare, "row", "left").select(
+    return scored.join(added_up, "row", "left").select(
         *keep,
         "n_tokens",
         (F.col("n_head") + or_zero("n_rare") + int(texts > 0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("head_weight") + or_zero("rare_weight") + end_weight - F.col("n_tokens") * float(np.log10(total + kinds + 1))).alias("base_score"),
-        (F.col("score") + or_zero("gain")).alias("score"),
+        (F.col("score") + or_zero("rest")).alias("score"),
     )
 
 

@@ -111,8 +111,22 @@ def test_words_learned_from_a_larger_corpus_are_likelier(spark, texts):
 
 def test_every_context_predicts_a_distribution(spark, texts):
     grams = scoring.corpus_counts(frame(spark, texts)).where("kind = 'gram'")
-    chance, after = scoring.flatten_trie(scoring.frequent_contexts(grams, 500))
-    assert np.allclose((10.0**chance).sum(axis=1), 1, atol=1e-3) and after.max() < len(chance) == 500
+    nodes = scoring.trie_nodes(grams)
+    contexts = [r[0] >> 8 for r in grams.select("key").orderBy("n", "key").limit(60).collect()] + [0x0102030405, 0x0102030420]  # the last two are unseen
+    keys = spark.createDataFrame([(c << 8 | b,) for c in set(contexts) for b in range(256)], "key long")
+    chance = Counter()
+    for key, log in scoring.gram_scores(keys, nodes).collect():
+        chance[key >> 8] += 10**log
+    assert len(chance) == len(set(contexts)) and np.allclose(list(chance.values()), 1, atol=1e-6)
+
+
+def test_rare_contexts_count_joined_or_broadcast(spark, texts, monkeypatch):
+    docs = frame(spark, [r for r in texts if r[0] is not None and r[0] != 73])
+    score = lambda: {r["doc_id"]: r["score"] for r in scoring.score_texts(docs, docs.where("doc_id < 40"), ["doc_id"]).collect()}
+    broadcast = score()
+    monkeypatch.setattr(scoring, "HEAD_GRAMS", 50)
+    joined = score()
+    assert all(math.isclose(joined[d], broadcast[d], rel_tol=1e-5) for d in broadcast)
 
 
 def test_leaks_are_found_and_others_left_alone(spark, texts):
