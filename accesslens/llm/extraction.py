@@ -1,7 +1,7 @@
 """Extract the main text of web pages by comparing pages of the same site.
 
-Pages are sorted by host and path, so that a page stands next to the one with
-the nearest URL. The text lines (blocks) of both are aligned by their longest
+Pages are sorted by host and path, so that a page stands near the one with the
+nearest URL that is no copy or near copy of it. The text lines (blocks) of both are aligned by their longest
 common subsequence, and shared lines are deleted as part of the site's template.
 Lines of an ``article`` or ``main`` element are safe from that, because articles
 may quote each other, and lines in elements marked as menus, adverts, forms,
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -35,6 +35,7 @@ MARKS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer masthead menu modal nav "
     "navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+NEAR_COPY = 0.8  # of the characters of the longer page are shared
 
 
 class Line(NamedTuple):
@@ -123,12 +124,19 @@ def main_text(lines: list[Line], neighbour: list[Line]) -> str:
     return "\n\n".join(x.text for x in kept)
 
 
+def near_copy(a: list[Line], b: list[Line]) -> bool:
+    """Whether two pages share so much text that it cannot be the template of their site alone."""
+    size = lambda texts: sum(len(t) * n for t, n in texts.items())
+    own, other = (Counter(x.text for x in lines if not x.content and not x.template) for lines in (a, b))
+    return size(own & other) > NEAR_COPY * max(size(own), size(other))
+
+
 def _common_prefix(a: str, b: str) -> int:
     return next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page of a sorted partition with the nearer one of its two neighbours."""
+    """Each page of a sorted partition with the nearer one of the pages before and after its run of copies."""
 
     def pages() -> Iterator[tuple]:
         for batch in batches:
@@ -136,14 +144,18 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield page_id.as_py(), url.as_py(), page_lines(html.as_py()), host.as_py(), path.as_py()
         yield None
 
-    before = page = None
+    before = None
+    copies: list[tuple] = []
     rows: list[tuple] = []
     for after in pages():
-        if page:
+        if copies and after and after[3] == copies[-1][3] and near_copy(after[2], copies[-1][2]):
+            copies.append(after)
+            continue
+        for page in copies:
             near = [x for x in (before, after) if x and x[3] == page[3] and x[3]]
             best = max(near, key=lambda x: _common_prefix(x[4], page[4]), default=None)
             rows.append((page[0], page[1], main_text(page[2], best[2] if best else [])))
-        before, page = page, after
+        before, copies = copies[-1] if copies else None, [after]
         if len(rows) >= 500 or (after is None and rows):
             yield pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.string(), pa.string()), strict=True)], names=["page_id", "url", "text"])
             rows = []

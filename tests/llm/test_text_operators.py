@@ -185,6 +185,15 @@ def test_personal_data(spark):
     assert found[1][0] == (7, 20) and found[2] == found[3] == found[4] == []
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    page = lambda text: f"<html><body><div>Site line</div>{text}</body></html>"
+    own = "".join(f"<p>Paragraph {i} of the only text on this page</p>" for i in range(9))
+    rows = [(1, "http://h/a?x=1", page(own)), (2, "http://h/a?x=2", page(own)), (3, "http://h/a?x=3", page(own + "<p>Seen 7 times</p>")), (4, "http://h/b", page("<p>Another text</p>"))]
+    out = {r["page_id"]: r["text"] for r in extraction.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()}
+    assert out[1] == out[2] == "\n\n".join(f"Paragraph {i} of the only text on this page" for i in range(9))
+    assert out[3] == out[1] + "\n\nSeen 7 times" and out[4] == "Another text"
+
+
 def test_main_text(spark):
     page = lambda body, extra="": f"<html><title>t</title><script>x('</p>')</script><nav><a>Home</a></nav>{extra}{body}<footer>(c)</footer></html>"
     article = "<article><h1>A &amp; B</h1><p><b>One\n two<br>three<p>Four<div class='comments'><p>Nice!</p></div><p>Five</article>"
