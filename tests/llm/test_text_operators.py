@@ -185,6 +185,14 @@ def test_personal_data(spark):
     assert found[1][0] == (7, 20) and found[2] == found[3] == found[4] == []
 
 
+def test_secrets_that_overlap_numbers_or_are_short(spark):
+    # The token, which holds a valid card number, and the password are made up for the test.
+    token = "ab4111111111111111cdef00a1b2c3d4e5f6a7b8"
+    rows = [(1, f"token = {token} end", None, None), (2, "password: hunter22. Next", None, None), (3, "The secret garden: open at 9", None, None)]
+    clean = {r["doc_id"]: r["text"] for r in personal_data.redact_personal_data(frame(spark, rows)).collect()}
+    assert clean == {1: "token = [SECRET] end", 2: "password: [SECRET]. Next", 3: rows[2][1]}
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     page = lambda text: f"<html><body><div>Site line</div>{text}</body></html>"
     own = "".join(f"<p>Paragraph {i} of the only text on this page</p>" for i in range(9))
