@@ -27,7 +27,8 @@ from accesslens.llm.staging import extended, staged, stored
 from accesslens.llm.words import Words, split_words, text_chunks
 
 DEPTH = 5
-HEAD_GRAMS = 1 << 20  # 12 bytes each in every Python worker
+HEAD_GRAMS = 1 << 20  # about 30 bytes each in every Python worker
+SLOT_BITS = 22
 HEAD_WORDS = 1 << 18
 SPELLING = 0.75  # weight of the trie beside the dictionary
 END = 10  # follows the last word of a text; also fills the context before the first one
@@ -148,11 +149,27 @@ def gram_scores(keys: DataFrame, nodes: DataFrame) -> DataFrame:
     return paths.select("key", log.alias("log"))
 
 
-def looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _slot(keys: np.ndarray) -> np.ndarray:
+    return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)
+
+
+def slot_table(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each slot the place of its most frequent key, which spares most lookups a binary search."""
+    slots, order = np.zeros(1 << SLOT_BITS, dtype=np.int32), np.argsort(counts, kind="stable")
+    slots[_slot(keys[order])] = order
+    return slots
+
+
+def looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, slots: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Which of ``wanted`` are among the sorted ``keys``, and their values (0 for the others)."""
     if not len(keys):
         return np.zeros(len(wanted), dtype=bool), np.zeros(len(wanted), dtype=values.dtype)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    if slots is None:
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    else:
+        at = slots[_slot(wanted)]
+        other = np.flatnonzero(keys[at] != wanted)
+        at[other] = np.minimum(np.searchsorted(keys, wanted[other]), len(keys) - 1)
     known = keys[at] == wanted
     return known, np.where(known, values[at], 0)
 
@@ -197,11 +214,12 @@ word model with add-one smoothing) and score. NULL and empty texts hold the
     head = words.where(frequent).toArrow().to_pandas().sort_values("key")
     nodes = staged(trie_nodes(counts.where("kind = 'gram'")), "nodes")
     whole = nodes.where(F.col("node") >= (2 * DEPTH + 1) * NODES).orderBy(F.desc("n"), "node").limit(HEAD_GRAMS)
-    grams = whole.select((F.col("node") - (2 * DEPTH + 1) * NODES).alias("key"), F.col("weight").cast("float")).toArrow().to_pandas().sort_values("key")
-    model = spark.sparkContext.broadcast(tuple(x.to_numpy() for x in (head["key"], head["n"], grams["key"], grams["weight"])))
+    grams = whole.select((F.col("node") - (2 * DEPTH + 1) * NODES).alias("key"), F.col("weight").cast("float"), "n").toArrow().to_pandas().sort_values("key")
+    slots = slot_table(grams["key"].to_numpy(), grams["n"].to_numpy())
+    model = spark.sparkContext.broadcast((*(x.to_numpy() for x in (head["key"], head["n"], grams["key"], grams["weight"])), slots))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, seen, gram_keys, gram_logs = model.value
+        keys, seen, gram_keys, gram_logs, slots = model.value
         for batch in text_chunks(batches):
             split = split_words(batch.column("text"), lower=True)
             # Tokens are the words, with the space after each, and one end a text.
@@ -214,7 +232,7 @@ word model with add-one smoothing) and score. NULL and empty texts hold the
             known, times = looked_up(keys, seen, hashes)
             known, times = known | ~is_word, np.where(is_word, times, texts)
             asked = _grams(*byte_stream(split))
-            held, logs = looked_up(gram_keys, gram_logs, asked)
+            held, logs = looked_up(gram_keys, gram_logs, asked, slots)
             begins = np.cumsum(sizes) - sizes
             spelled, missing = np.add.reduceat(logs.astype(np.float64), begins), np.add.reduceat((~held).astype(np.int64), begins)
             left = ~known | (missing > 0)
