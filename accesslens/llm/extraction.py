@@ -5,7 +5,8 @@ nearest URL that is no copy or near copy of it. The text lines (blocks) of both
 common subsequence, and shared lines are deleted as part of the site's template.
 Lines of an ``article`` or ``main`` element are safe from that, because articles
 may quote each other, and lines in elements marked as menus, adverts, forms,
-notices or reader comments go even where no neighbour has them.
+notices or reader comments go even where no neighbour has them. The class names
+of an element that encloses the page's main text say nothing about that text.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ LOOSE = frozenset("p li dt dd tr td th thead tbody tfoot option h1 h2 h3 h4 h5 h
 UNSEEN = frozenset("script style noscript template head title iframe object svg canvas select button textarea form dialog".split())
 TEMPLATE = frozenset("nav footer aside menu".split())
 CONTENT = frozenset("article main".split())
+WHOLE = frozenset("html body main article".split())  # never marked by their own class, id or role
 # Words in class, id or role that mark an element as no part of the main text.
 MARKS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer masthead menu modal nav "
@@ -47,28 +49,36 @@ class Line(NamedTuple):
 class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[Line] = []
+        self.lines: list[tuple[Line, frozenset[int]]] = []  # with the marked elements around each
+        self.marks = 0
+        self.around_main: set[int] = set()
+        self.around_article: set[int] = set()
         self.parts: list[str] = []
-        self.open: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]  # tag, unseen, template, content
+        self.open: list[tuple[str, bool, bool, bool, frozenset[int]]] = [("", False, False, False, frozenset())]  # tag, unseen, template, content, marks
 
     def flush(self) -> None:
         if self.parts:
-            _, unseen, template, content = self.open[-1]
+            _, unseen, template, content, marks = self.open[-1]
             if not unseen and (text := " ".join("".join(self.parts).split())):
-                self.lines.append(Line(text, content, template))
+                self.lines.append((Line(text, content, template), marks))
             self.parts = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.parts.append(" ")
-        marked = any(k in ("class", "id", "role") and v and not MARKS.isdisjoint(re.split(r"[^a-z]+", v.lower())) for k, v in attrs)
+        marked = tag not in WHOLE and any(k in ("class", "id", "role") and v and not MARKS.isdisjoint(re.split(r"[^a-z]+", v.lower())) for k, v in attrs)
         if tag in INLINE and not marked:
             return
         self.flush()
         if tag not in VOID and (tag not in LOOSE or marked):
-            _, unseen, template, content = self.open[-1]
-            template |= marked or tag in TEMPLATE or (tag == "header" and not content)
-            self.open.append((tag, unseen or tag in UNSEEN, template, content or tag in CONTENT))
+            _, unseen, template, content, marks = self.open[-1]
+            template |= tag in TEMPLATE or (tag == "header" and not content)
+            if tag in CONTENT:
+                (self.around_main if tag == "main" else self.around_article).update(marks)
+            if marked:
+                self.marks += 1
+                marks |= {self.marks}
+            self.open.append((tag, unseen or tag in UNSEEN, template, content or tag in CONTENT, marks))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -85,13 +95,27 @@ class _Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.parts.append(data)
 
+    def judged(self) -> list[Line]:
+        """All lines; those in marked elements belong to the template, unless the element encloses the main text.
+
+        Reader comments and teasers may be articles too, so an element around an
+        article counts as such only if no article stands outside of marked
+        elements and the articles inside hold more text than the rest of the page.
+        """
+        ignored = self.around_main
+        free = [x for x, marks in self.lines if not x.template and marks <= ignored]
+        inside = sum(len(x.text) for x, marks in self.lines if x.content and not x.template and not marks <= ignored and marks <= ignored | self.around_article)
+        if not any(x.content for x in free) and inside > sum(len(x.text) for x in free):
+            ignored = ignored | self.around_article
+        return [x._replace(template=x.template or not marks <= ignored) for x, marks in self.lines]
+
 
 def page_lines(html: str) -> list[Line]:
     parser = _Lines()
     parser.feed(html)
     parser.close()
     parser.flush()
-    return parser.lines
+    return parser.judged()
 
 
 def shared_lines(own: list[str], other: list[str]) -> set[int]:

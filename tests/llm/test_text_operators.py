@@ -202,6 +202,15 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert out[3] == out[1] + "\n\nSeen 7 times" and out[4] == "Another text"
 
 
+def test_class_names_around_the_main_text_do_not_drop_it():
+    text = lambda html: extraction.main_text(extraction.page_lines(html), [])
+    for name in ("no-sidebar", "right-sidebar", "comments-open"):
+        assert text(f"<body class='{name}'><p>Plain</p></body>") == "Plain"
+        assert text(f"<body><div class='{name}'><article class='post widget'><p>Long text</p></article></div></body>") == "Long text"
+        assert text(f"<body><div class='{name}'><main><p>Long text</p></main></div><p>Top</p></body>") == "Long text"
+    assert text("<article>Post</article><div class='comments'><article class='comment'>Nice, and longer!</article></div>") == "Post"
+
+
 def test_main_text(spark):
     page = lambda body, extra="": f"<html><title>t</title><script>x('</p>')</script><nav><a>Home</a></nav>{extra}{body}<footer>(c)</footer></html>"
     article = "<article><h1>A &amp; B</h1><p><b>One\n two<br>three<p>Four<div class='comments'><p>Nice!</p></div><p>Five</article>"
