@@ -143,7 +143,7 @@ def test_thousands_of_items_are_all_found(spark):
     words = [f"w{i}" for i in range(5_000)]
     docs = [(i, " ".join(rng.choices(words, k=300)), None, None) for i in range(1_000)]
     items = [(i, " ".join(docs[i % 1_000][1].split()[at : at + 25])) for i in range(2_000) for at in [rng.randrange(270)]]
-    out = contamination.benchmark_leaks(frame(spark, docs), spark.createDataFrame(items, "item_id long, text string"), ["doc_id"]).collect()
+    out = contamination.benchmark_leaks(frame(spark, docs), spark.createDataFrame(items, "item_id long, text string"), ["doc_id"], rank=32).collect()
     assert {(r["doc_id"], r["item_id"]) for r in out} >= {(i % 1_000, i) for i in range(2_000)}
 
 
