@@ -24,7 +24,7 @@ from accesslens.llm.words import split_words, text_chunks
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
-KEPT_WORDS = 1_500_000
+KEPT_WORDS = 300_000  # about 75 MB in each Python worker
 
 PLAN_SCHEMA = "length int, first long, last long, per_sequence int, sequence long, place int"
 

@@ -9,8 +9,8 @@ Above the trie stands a dictionary of every word of the training corpus, which
 grows with it and stays a distributed table. The probability of a word is the
 weighted mean of its share of all training words and of its spelling byte by byte.
 
-Every task holds the probabilities of the most frequent byte grams (a context of
-full length and its next byte); all others are looked up by a join.
+Every task holds the probabilities of frequent byte grams (a context of full
+length and its next byte); all others are looked up by a join.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ from accesslens.llm.staging import extended, staged, stored
 from accesslens.llm.words import Words, split_words, text_chunks
 
 DEPTH = 5
-HEAD_GRAMS = 1 << 20  # about 30 bytes each in every Python worker
+HEAD_GRAMS = 1 << 24  # the most that can be frequent enough; about half a million are
 SLOT_BITS = 22
 HEAD_WORDS = 1 << 18
 SPELLING = 0.75  # weight of the trie beside the dictionary
@@ -69,26 +68,27 @@ def corpus_counts(texts: DataFrame) -> DataFrame:
     """(kind, key, n): how often each word hash and each byte gram occurs in ``texts``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, list[pd.Series]] = {"word": [], "gram": []}
+        held: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {"word": [], "gram": []}
 
-        def merged(kind: str) -> pd.Series:
-            total = pd.concat(held[kind])
-            return total.groupby(level=0, sort=False).sum()
+        def merged(kind: str) -> tuple[np.ndarray, np.ndarray]:
+            keys, counts = (np.concatenate(x) for x in zip(*held[kind], strict=True))
+            order = np.argsort(keys)
+            keys = keys[order]
+            first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+            return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
 
         def told(kind: str) -> pa.RecordBatch:
-            total = merged(kind)
+            keys, counts = merged(kind)
             held[kind] = []
-            return pa.RecordBatch.from_pydict(
-                {"kind": pa.array([kind]).take(pa.array(np.zeros(len(total), dtype=np.int64))), "key": total.index.to_numpy(np.int64), "n": total.to_numpy(np.int64)}
-            )
+            return pa.RecordBatch.from_pydict({"kind": pa.array([kind]).take(pa.array(np.zeros(len(keys), dtype=np.int64))), "key": keys, "n": counts})
 
         for batch in text_chunks(batches):
             words = split_words(batch.column("text"), lower=True)
             for kind, keys in (("word", words.hashes.view(np.int64)), ("gram", _grams(*byte_stream(words)))):
-                held[kind].append(pd.Series(*np.unique(keys, return_counts=True)[::-1]))
-                if len(held[kind]) >= 16:
+                held[kind].append(np.unique(keys, return_counts=True))
+                if len(held[kind]) >= 8:
                     held[kind] = [merged(kind)]
-                    if len(held[kind][0]) > 1_000_000:  # told early, so that a task's memory stays bounded
+                    if len(held[kind][0][0]) > 1_000_000:  # told early, so that a task's memory stays bounded
                         yield told(kind)
         for kind, parts in held.items():
             if parts:
@@ -135,9 +135,12 @@ def gram_node(depth: Column, gram: Column) -> Column:
 
 def gram_scores(keys: DataFrame, nodes: DataFrame) -> DataFrame:
     """(key, log): log10 probability of the last byte of each distinct ``key`` after the bytes before it."""
+    # A gram that training has seen needs one lookup; only the others walk through the shorter contexts.
+    whole = nodes.where(F.col("node") >= (2 * DEPTH + 1) * NODES).select((F.col("node") - (2 * DEPTH + 1) * NODES).alias("key"), F.col("weight").alias("log"))
+    seen = staged(keys.join(whole, "key", "left"), "seen")
     depth = F.col("depth")
     suffix = F.expr("key & (shiftleft(1L, 8 * (depth + 1)) - 1)")
-    steps = keys.select("key", F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth"))
+    steps = seen.where("log is null").select("key", F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth"))
     steps = steps.select("key", F.explode(F.array(escape_node(depth, suffix), gram_node(depth, suffix))).alias("node"))
     # Contexts of no or one byte are few and asked for by many keys.
     short = F.col("node") < 4 * NODES
@@ -146,7 +149,7 @@ def gram_scores(keys: DataFrame, nodes: DataFrame) -> DataFrame:
     paths = found.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("node", "weight"))).alias("path"))
     is_gram = lambda x: F.shiftright(x["node"], 48) % 2 == 1
     log = F.aggregate("path", F.lit(UNIFORM), lambda log, x: F.when(is_gram(x), x["weight"]).otherwise(log + x["weight"]))
-    return paths.select("key", log.alias("log"))
+    return seen.where("log is not null").union(paths.select("key", log.alias("log")))
 
 
 def _slot(keys: np.ndarray) -> np.ndarray:
@@ -209,11 +212,13 @@ word model with add-one smoothing) and score. NULL and empty texts hold the
     words = counts.where("kind = 'word'").select("key", "n")
     n_words, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, kinds = n_words + texts, distinct + (texts > 0)
-    # Frequent words, HEAD_WORDS at most by this bound, and frequent grams go to every task; the others are joined.
+    # Words and grams with a large enough share of the corpus go to every task; the others are joined.
+    # The shares bound their number by HEAD_WORDS and HEAD_GRAMS, and leave as much to join at every corpus size.
     frequent = F.col("n") * HEAD_WORDS >= total
     head = words.where(frequent).toArrow().to_pandas().sort_values("key")
     nodes = staged(trie_nodes(counts.where("kind = 'gram'")), "nodes")
-    whole = nodes.where(F.col("node") >= (2 * DEPTH + 1) * NODES).orderBy(F.desc("n"), "node").limit(HEAD_GRAMS)
+    n_grams = counts.where("kind = 'gram'").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    whole = nodes.where((F.col("node") >= (2 * DEPTH + 1) * NODES) & (F.col("n") * HEAD_GRAMS >= n_grams))
     grams = whole.select((F.col("node") - (2 * DEPTH + 1) * NODES).alias("key"), F.col("weight").cast("float"), "n").toArrow().to_pandas().sort_values("key")
     slots = slot_table(grams["key"].to_numpy(), grams["n"].to_numpy())
     model = spark.sparkContext.broadcast((*(x.to_numpy() for x in (head["key"], head["n"], grams["key"], grams["weight"])), slots))

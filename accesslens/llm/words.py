@@ -1,7 +1,7 @@
 """Words, word windows and their 64-bit hashes, computed on Arrow text buffers.
 
 A word is a run of bytes other than space and ``\\t`` to ``\\r``. Texts are
-handled in chunks of a few megabytes, so memory does not depend on the batch
+handled in chunks of about half a megabyte, so memory does not depend on the batch
 size; a single longer text forms a chunk of its own and is never cut.
 """
 
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 512 << 10
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
@@ -86,11 +86,14 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def split_words(texts: pa.Array, lower: bool = False, also_split: Callable[[np.ndarray], np.ndarray] | None = None) -> Words:
+def split_words(
+    texts: pa.Array, lower: bool = False, also_split: Callable[[np.ndarray], np.ndarray] | None = None, between: np.ndarray = _IS_SPACE
+) -> Words:
     """Find and hash the words of ``texts``; NULL counts as empty.
 
     ``lower`` folds A-Z first. ``also_split`` may flag further word starts,
-    given the bytes (see the tokenizer in ``packing``).
+    given the bytes (see the tokenizer in ``packing``). ``between`` tells for
+    each byte value whether it separates words instead of belonging to one.
     """
     data, offsets = text_buffer(texts)
     if lower:
@@ -99,7 +102,7 @@ def split_words(texts: pa.Array, lower: bool = False, also_split: Callable[[np.n
     if not n:
         none = np.empty(0, dtype=np.int64)
         return Words(data, none, none, np.zeros(len(offsets), dtype=np.int64), np.empty(0, dtype=np.uint64))
-    word = ~_IS_SPACE[data]
+    word = ~between[data]
     opens = word.copy()
     opens[1:] &= ~word[:-1]
     edges = offsets[(offsets > 0) & (offsets < n)]
