@@ -14,6 +14,7 @@ from accesslens.functions.fields import (
     status_code,
     table_name_for,
     uri_filesystem,
+    uri_path,
     whitespace_trim,
 )
 from accesslens.functions.paths import (
@@ -54,6 +55,7 @@ __all__ = [
     "status_code",
     "table_name_for",
     "uri_filesystem",
+    "uri_path",
     "utc_day",
     "whitespace_trim",
 ]

@@ -68,6 +68,12 @@ def object_of_uri(uri: Column | str) -> Column:
     return F.substring_index(as_col(uri), "?", 1)
 
 
+def uri_path(uri: Column | str) -> Column:
+    """The text of a uri after its host and '/', up to '?'; NULL if absent or empty."""
+    path = F.regexp_extract(as_col(uri), r"^[^/?]*://[^/?]*/([^?]*)", 1)
+    return F.when(path != "", path)
+
+
 def uri_filesystem(uri: Column | str) -> Column:
     """First path segment after the host of an http(s) uri; NULL if absent."""
     seg = F.regexp_extract(as_col(uri), r"^https?://[^/]*/([^/?]+)", 1)

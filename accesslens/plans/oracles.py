@@ -4,9 +4,9 @@ tables are views under their own names)."""
 
 from __future__ import annotations
 
-from accesslens.operators import callers, costs, errors, latency, objects, provenance, quality, share_queries, traffic
+from accesslens.operators import callers, costs, errors, latency, object_usage, objects, provenance, quality, share_queries, traffic
 
-_MODULES = (share_queries, quality, provenance, traffic, callers, latency, errors, objects, costs)
+_MODULES = (share_queries, quality, provenance, traffic, callers, latency, errors, objects, object_usage, costs)
 
 
 def oracle_statements() -> dict[str, str]:

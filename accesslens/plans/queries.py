@@ -9,11 +9,12 @@ the most requests.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesslens.operators import callers, costs, errors, latency, objects, provenance, quality, share_queries, traffic
+from accesslens.operators import callers, costs, errors, latency, level_shifts, object_usage, objects, provenance, quality, share_queries, traffic
 from accesslens.session import apply_job_settings, scratch_dir
 from accesslens.sources.tables import read_table as _read_table
 
@@ -587,3 +588,28 @@ def object_hot_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account and object directory, requests and the busiest second,
     against per-prefix request-rate limits."""
     return objects.object_hot_prefixes(records(spark, tables_dir))
+
+
+def avoidable_rereads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reads and bytes per account that clients could save by keeping unchanged data they already fetched."""
+    return object_usage.avoidable_rereads(records(spark, tables_dir))
+
+
+def object_read_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of each object that were ever read, in how many pieces, and how often the same ones."""
+    return object_usage.object_read_coverage(records(spark, tables_dir))
+
+
+def object_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each account's objects that survive a given number of days."""
+    return object_usage.object_lifetimes(records(spark, tables_dir))
+
+
+def traffic_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of March 2026 in which an account's request level, apart from its weekly rhythm, stayed the same."""
+    return level_shifts.traffic_change_points(records(spark, tables_dir), datetime(2026, 3, 1), 720)
+
+
+def account_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each account does worse than the others: errors, throttling, listings, small reads and latency."""
+    return traffic.account_review(records(spark, tables_dir))

@@ -6,6 +6,7 @@ from accesslens.streaming.ingest_stream import start_share_ingest, streamed_shar
 from accesslens.streaming.windows import (
     current_results,
     error_alerts,
+    sent_alerts,
     start_window_stream,
     windowed_request_counts,
 )
@@ -15,6 +16,7 @@ __all__ = [
     "current_results",
     "error_alerts",
     "read_with_compacted",
+    "sent_alerts",
     "start_share_ingest",
     "start_window_stream",
     "streamed_share_rows",

@@ -51,9 +51,29 @@ def windowed_request_counts(stream: DataFrame, window: str = WINDOW) -> DataFram
     )
 
 
-def _upsert_batch(output_path: str):
+ALERT_SCHEMA = "account string, window_start timestamp, requests long, errors long, error_rate double"
+
+
+def sent_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
+    """All alerts sent so far, each once, with the counts that raised it and its ``batch``."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(alerts_path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], f"{ALERT_SCHEMA}, batch long")
+    return spark.read.schema(f"{ALERT_SCHEMA}, batch long").parquet(alerts_path)
+
+
+def _upsert_batch(output_path: str, alerts_path: str | None = None, rate: float = ALERT_RATE, min_requests: int = ALERT_MIN_REQUESTS):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_path.rstrip('/')}/batch={batch_id}")
+        folder = f"{output_path.rstrip('/')}/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(folder)
+        if alerts_path:
+            # What earlier batches sent is not sent again. A replayed batch looks at
+            # the same earlier ones and replaces its own first attempt.
+            spark = batch.sparkSession
+            earlier = sent_alerts(spark, alerts_path).where(F.col("batch") < batch_id)
+            found = error_alerts(spark.read.schema(batch.schema).parquet(folder), rate, min_requests)
+            new = found.join(earlier, ["account", "window_start"], "left_anti")
+            new.write.mode("overwrite").parquet(f"{alerts_path.rstrip('/')}/batch={batch_id}")
 
     return write
 
@@ -72,9 +92,15 @@ def start_window_stream(
     available_now: bool = True,
     processing_time: str | None = None,
     state_store: str | None = ROCKSDB_STATE_STORE,
+    alerts_path: str | None = None,
+    alert_rate: float = ALERT_RATE,
+    alert_min_requests: int = ALERT_MIN_REQUESTS,
 ) -> StreamingQuery:
     """Start (or resume) the windowed counts of a streaming record frame.
 
+    With ``alerts_path`` every window is written there once, in the batch in
+    which its error share first reaches ``alert_rate`` (see ``sent_alerts``).
+
     The state store provider is fixed by a query's first run (a restart
     keeps the one in its checkpoint); ``state_store=None`` leaves the
     session's choice.
@@ -85,7 +111,7 @@ def start_window_stream(
         windowed_request_counts(source, window)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert_batch(output_path))
+        .foreachBatch(_upsert_batch(output_path, alerts_path, alert_rate, alert_min_requests))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start()

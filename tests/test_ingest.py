@@ -6,13 +6,16 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from accesslens.operators.normalize import flatten, union_categories
 from accesslens.plans import ingest as ingest_plans
-from accesslens.plans.ingest import ingest_all_shares, ingest_share, refresh_changed_hours, share_rows
+from accesslens.operators.share_queries import rows_in_window
+from accesslens.plans.ingest import ingest_all_shares, ingest_classic_logs, ingest_share, refresh_changed_hours, share_rows
+from accesslens.plans.tables import table_folder, write_share_table
 from accesslens.schema import TABLE_NAMES
 from accesslens.sources.raw_logs import scan_logs
 from accesslens.streaming.ingest_stream import read_streamed_table, start_share_ingest
@@ -138,6 +141,10 @@ def test_missing_category_and_missing_root(spark, tmp_dir):
         share_rows(spark, os.path.join(tmp_dir, "nowhere"))
 
 
+def local_folder(spark, table):
+    return table_folder(spark, table).removeprefix("file:")
+
+
 def test_rerun_on_fewer_hours_drops_old_hours(spark, tree, tmp_dir):
     path = os.path.join(tmp_dir, "table")
     ingest_share(spark, tree, "t_rerun", path)
@@ -145,7 +152,7 @@ def test_rerun_on_fewer_hours_drops_old_hours(spark, tree, tmp_dir):
     write_file(smaller, rel("write", 9, 1), [record("2026-03-09T01:00:00Z", "AppendFile")])
     out = ingest_share(spark, smaller, "t_rerun", path)
     assert [(r.operationName, r.day, r.hour) for r in out.collect()] == [("AppendFile", 9, 1)]
-    assert sorted(os.listdir(os.path.join(path, "year=2026", "month=3"))) == ["day=9"]
+    assert sorted(os.listdir(os.path.join(local_folder(spark, "t_rerun"), "year=2026", "month=3"))) == ["day=9"]
     again = ingest_share(spark, smaller, "t_rerun", path)
     assert again.count() == 1
 
@@ -161,7 +168,7 @@ def test_merge_rewrites_only_touched_hours(spark, tmp_dir):
     write_file(old, rel("read", 2, 7), [record("2026-03-02T07:10:00Z", "ReadFile")])
     path = os.path.join(tmp_dir, "table")
     ingest_share(spark, old, "t_merge", path)
-    untouched = os.path.join(path, "year=2026", "month=3", "day=1", "hour=5")
+    untouched = os.path.join(local_folder(spark, "t_merge"), "year=2026", "month=3", "day=1", "hour=5")
     before = {f: os.path.getmtime(os.path.join(untouched, f)) for f in os.listdir(untouched)}
     new = os.path.join(tmp_dir, "new")
     # A late record for an old hour and a record for a new hour.
@@ -254,7 +261,65 @@ def test_strict_mode_fails_before_replacing_the_table(spark, tmp_dir):
     write_file(bad, rel("read", 2, 5), [record("03/04/2026 10:11:12", "ReadFile")])
     with pytest.raises(Exception, match="unparseable request time"):
         ingest_share(spark, bad, "t_strict", path, strict=True)
-    assert [r.operationName for r in spark.read.parquet(path).collect()] == ["ReadFile"]
+    assert [r.operationName for r in spark.table("t_strict").collect()] == ["ReadFile"]
+
+
+def test_a_refresh_that_breaks_off_leaves_the_old_rows(spark, tmp_dir, monkeypatch):
+    """Some hours are written before a later row fails; readers and later merges still see the old content."""
+    root, path = os.path.join(tmp_dir, "share"), os.path.join(tmp_dir, "table")
+    write_file(root, rel("read", 1, 5), [record("2026-03-01T05:10:00Z", "ReadFile")])
+    held = ingest_share(spark, root, "t_safe", path)
+    rows = held.unionByName(held.withColumn("uri", F.raise_error(F.lit("made to fail")).cast("string")))
+    with pytest.raises(Exception, match="made to fail"):
+        write_share_table(rows, "t_safe", path)
+    assert [r.operationName for r in spark.table("t_safe").collect()] == ["ReadFile"]
+    # A table can be rewritten from its own rows.
+    write_share_table(held.unionByName(held), "t_safe", path)
+    assert spark.table("t_safe").count() == 2
+
+
+def test_tables_of_the_warehouse_are_not_replaced(spark, tmp_dir):
+    spark.range(3).write.mode("overwrite").saveAsTable("t_managed")
+    root = os.path.join(tmp_dir, "share")
+    write_file(root, rel("read", 1, 5), [record("2026-03-01T05:10:00Z", "ReadFile")])
+    with pytest.raises(ValueError):
+        ingest_share(spark, root, "t_managed", os.path.join(tmp_dir, "table"))
+    assert spark.table("t_managed").count() == 3
+
+
+def test_time_windows_read_only_their_hours(spark, tmp_dir):
+    root = os.path.join(tmp_dir, "share")
+    times = ["2025-12-31T22:59:59Z", "2025-12-31T23:30:00Z", "2025-12-31T23:59:59.999999Z", "2026-01-01T00:00:00Z", "2026-01-31T23:00:00Z", "2026-02-01T00:00:00Z", "2026-02-01T01:00:00Z", "never"]
+    write_file(root, rel("read", 1, 5), [record(t, "ReadFile") for t in times])
+    table = ingest_share(spark, root, "t_window", os.path.join(tmp_dir, "table"))
+    found = lambda a, b: sorted(r.time for r in rows_in_window(table, dt.datetime.fromisoformat(a), dt.datetime.fromisoformat(b)).collect())
+    assert found("2025-12-31T23:15:00", "2026-01-01T00:00:00") == times[1:3]
+    assert found("2025-12-31T23:15:00", "2026-01-01T00:00:01") == times[1:4]
+    assert found("2026-01-15T00:00:00", "2026-02-01T01:00:00") == times[4:6]
+    assert found("2025-01-01T00:00:00", "2027-01-01T00:00:00") == times[:7]
+    assert found("2026-01-01T00:00:00", "2026-01-01T00:00:00") == found("2026-02-01T00:00:00", "2026-01-01T00:00:00") == []
+    rows = rows_in_window(table, dt.datetime(2025, 12, 31, 23, 15), dt.datetime(2026, 1, 1))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[isnotnull\(year#\d+\), isnotnull\(month#\d+\), isnotnull\(day#\d+\), isnotnull\(hour#", plan)
+
+
+def test_classic_logs(spark, tmp_dir):
+    """Made-up lines: an encoded value, an unquoted ampersand, empty fields, and lines that do not fit."""
+    fields = ["1.0", "2026-03-01T05:10:00.1234567Z", "GetBlob", "Success", "200", "7", "x3", "", "", "", "blob", '"https://a.store.example/fs/a;b?x=&quot;1&quot;&amp;quot;"', "", "c-1", "1", "10.0.0.1:5", "2023-11-03",
+              "1", "2", "3", "1024", "", "", "", '"&quot;0x1&quot;"', "", '""', '"two&#10;lines &lt;"', "", "a &amp b"]
+    line = ";".join(fields)
+    bad = [line + ";", ";".join(fields[:-1]), line.replace("1.0;", "2.0;", 1), line.replace("GetBlob", 'Get"Blob'), "text"]
+    root = os.path.join(tmp_dir, "logs")
+    write_file(root, "blob/2026/03/01/0500/000000.log", [line, line, "", *bad])
+    rejected = os.path.join(tmp_dir, "rejected")
+    rows = ingest_classic_logs(spark, root, "t_classic", os.path.join(tmp_dir, "table"), rejected).collect()
+    assert len(rows) == 2 and rows[0] == rows[1]
+    r = rows[0]
+    assert (r.uri, r.etag, r.userAgentHeader) == ('https://a.store.example/fs/a;b?x="1"&quot;', '"0x1"', "two\nlines <")
+    assert (r.clientRequestId, r.conditionsUsed, r.durationMs, r.serverLatencyMs, r.responseBodySize) == ("a &amp b", None, 7, None, 1024)
+    assert (r.downloadRange, r.protocol, r.rangeStart, r.year, r.hour) == (None, None, None, 2026, 5)
+    found = spark.read.parquet(rejected).collect()
+    assert sorted(x.line for x in found) == sorted(bad) and all(x.source_file.endswith("000000.log") for x in found)
 
 
 def test_huge_range_bounds_do_not_fail(spark):

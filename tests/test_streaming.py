@@ -70,6 +70,23 @@ def test_windowed_counts_match_batch_and_survive_restart(spark, tmp_dir):
     }
 
 
+def test_alerts_are_sent_once_across_restarts(spark, tmp_dir):
+    """The second run raises one new alert and does not repeat the first; a replayed batch changes nothing."""
+    landing, out, ckpt, alerts = (os.path.join(tmp_dir, x) for x in ("landing", "out", "ckpt", "alerts"))
+    row = lambda account, code, minute: ("c", _acct_path(account), f"2026-03-01T05:{minute:02d}:00Z", code)
+    first = [row("a1", "500", 1), row("a1", "200", 1), row("a2", "500", 1), row("a2", "200", 7)]
+    second = [row("a1", "500", 2), row("a2", "404", 2), row("a2", "200", 8)]
+    for rows in (first, second):
+        _records_frame(spark, rows).coalesce(1).write.mode("append").parquet(landing)
+        source = spark.readStream.schema(_records_frame(spark, first).schema).parquet(landing)
+        windows.start_window_stream(spark, source, out, ckpt, alerts_path=alerts, alert_rate=0.5, alert_min_requests=2).awaitTermination()
+    sent = lambda: sorted((r.account, r.window_start.minute, r.requests, r.errors, r.batch) for r in windows.sent_alerts(spark, alerts).collect())
+    assert sent() == [("a1", 0, 2, 1, 0), ("a2", 0, 2, 2, 1)]
+    replay = spark.read.parquet(os.path.join(out, "batch=1"))
+    windows._upsert_batch(out, alerts, 0.5, 2)(spark.createDataFrame(replay.collect(), replay.schema), 1)
+    assert sent() == [("a1", 0, 2, 1, 0), ("a2", 0, 2, 2, 1)]
+
+
 def test_error_alerts_threshold(spark):
     current = spark.createDataFrame(
         [("a", dt.datetime(2026, 3, 1), None, 30, 6, 25), ("b", dt.datetime(2026, 3, 1), None, 30, 9, 19),
