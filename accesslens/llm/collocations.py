@@ -1,11 +1,14 @@
 """Find phrases whose words occur together far more often than apart.
 
-All runs of one to three words are counted once. The counts are then laid out as
-two sorted streams: in prefix order a run follows its own first words, in suffix
-order its own last words. One pass over each stream hands every run the counts
-of its parts and of its extensions, so nothing is looked up in a hash table. A
-part occurs at least as often as the whole, so runs that are too rare for a
-phrase are left out of both streams without a loss.
+Most pairs of words are rare, and so is every run around them. Two passes count
+pairs, then runs of three words made of frequent pairs, in sketches that can only
+overestimate; a third one counts words and all runs that may be frequent exactly.
+
+The counts are then laid out as two sorted streams: in prefix order a run follows
+its own first words, in suffix order its own last words. One pass over each
+stream hands every run the counts of its parts and of its extensions, so nothing
+is looked up in a hash table. A part occurs at least as often as the whole, so
+runs that are too rare for a phrase are left out of both streams without a loss.
 """
 
 from __future__ import annotations
@@ -15,94 +18,117 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from accesslens.llm.sketches import bit_map, cells, is_set
 from accesslens.llm.staging import staged, stored
-from accesslens.llm.words import text_buffer, text_chunks
+from accesslens.llm.words import Words, split_words, text_chunks
 
 LONGEST = 3
 CODE_BITS = 21  # a run of LONGEST words is one 63-bit number
-TOLD_RUNS = 4_000_000  # runs gathered before a task tells their counts
-TOLD_ROWS = 1 << 18
+TOLD_CELLS = 4_000_000  # runs that a task gathers before it tells the counts of their cells
+TOLD_WORDS = 1 << 20  # words gathered before it tells exact counts; fewer than there are codes
 
 _BYTES = np.arange(256, dtype=np.uint8)
-_LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
 _ENDS_PIECE = np.isin(_BYTES, np.frombuffer(b".,;:!?\n\x0b\x0c\r", dtype=np.uint8))
 _BETWEEN_WORDS = _ENDS_PIECE | np.isin(_BYTES, np.frombuffer(b" \t", dtype=np.uint8))
 
 
-def words_in_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """All words in a row, the text of each, and a number that words of one piece share."""
-    data, offsets = text_buffer(texts)
-    data = _LOWER[data]
-    if not len(data):
-        return pa.array([], pa.string()), np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
-    word = ~_BETWEEN_WORDS[data]
-    opens, closes = word.copy(), word.copy()
-    opens[1:] &= ~word[:-1]
-    edges = offsets[(offsets > 0) & (offsets < len(data))]
-    opens[edges] = word[edges]
-    closes[:-1] &= ~word[1:] | opens[1:]
-    starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    text = np.searchsorted(offsets, starts, side="right") - 1
-    bounds = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
-    words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(data[word]))
-    return words, text, np.cumsum(_ENDS_PIECE[data])[starts] + text
-
-
-class _Runs:
-    """Runs of words in the texts of one task, as numbers in prefix order."""
-
-    def __init__(self) -> None:
-        self.codes: dict[tuple[str, str], int] = {}
-        self.runs: list[np.ndarray] = []
-        self.n = 0
-
-    def full(self) -> bool:
-        # A chunk of texts adds fewer words than half the codes.
-        return self.n >= TOLD_RUNS or len(self.codes) >= 1 << (CODE_BITS - 1)
-
-    def add(self, languages: pa.Array, texts: pa.Array) -> None:
-        words, text, piece = words_in_pieces(texts)
-        if not len(words):
-            return
-        encoded, spoken = words.dictionary_encode(), languages.dictionary_encode()
-        pair = spoken.indices.to_numpy(zero_copy_only=False)[text].astype(np.int64) * len(encoded.dictionary) + encoded.indices.to_numpy()
-        distinct, place = np.unique(pair, return_inverse=True)
-        names = zip(spoken.dictionary.take(pa.array(distinct // len(encoded.dictionary))).to_pylist(), encoded.dictionary.take(pa.array(distinct % len(encoded.dictionary))).to_pylist(), strict=True)
-        # 0 stands for no word, so a run comes right before its extensions.
-        code = np.array([self.codes.setdefault(name, len(self.codes) + 1) for name in names], dtype=np.int64)[place]
-        run = code << (CODE_BITS * (LONGEST - 1))
-        self.runs.append(run)
-        for size in range(2, LONGEST + 1):
-            run = run[:-1] | (code[size - 1 :] << (CODE_BITS * (LONGEST - size)))
-            self.runs.append(run[piece[: len(run)] == piece[size - 1 :]])
-        self.n += sum(map(len, self.runs[-LONGEST:]))
-
-    def told(self) -> Iterator[pa.RecordBatch]:
-        runs, n = np.unique(np.concatenate(self.runs), return_counts=True)
-        languages, words = (pa.array([None, *names]) for names in zip(*self.codes, strict=True))
-        for at in range(0, len(runs), TOLD_ROWS):
-            some = runs[at : at + TOLD_ROWS]
-            parts = [some >> (CODE_BITS * (LONGEST - 1 - i)) & ((1 << CODE_BITS) - 1) for i in range(LONGEST)]
-            phrase = pc.binary_join_element_wise(*(words.take(pa.array(part)) for part in parts), " ", null_handling="skip")
-            size = np.sum([part > 0 for part in parts], axis=0)
-            yield pa.RecordBatch.from_arrays([languages.take(pa.array(parts[0])), phrase, pa.array(size.astype(np.int32)), pa.array(n[at : at + TOLD_ROWS])], names=["lang", "phrase", "size", "n"])
-
-
-def run_counts(docs: DataFrame) -> DataFrame:
-    """(lang, phrase, size, n): how often each run of one to three words occurs within a piece."""
+def candidates(words: Words, piece: np.ndarray, shorter: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and sketch cell of every run of ``size`` words within a piece whose two ``shorter`` runs may be frequent."""
+    begin, hashes = words.windows(size)
+    fits = (piece[begin] == piece[begin + size - 1]) & shorter[begin] & shorter[begin + 1]
+    return begin[fits], cells(hashes[fits])
+
+
+def maybe_frequent(words: Words, maps: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The piece of each word, and for one word, two words and so on where runs start that may be frequent.
+
+    ``maps`` holds the frequent cells of runs of two words and more.
+    """
+    piece = np.cumsum(_ENDS_PIECE[words.data])[words.starts]
+    flags = [np.ones(len(words.starts), dtype=bool)]
+    for size, bits in enumerate(maps, 2):
+        begin, cell = candidates(words, piece, flags[-1], size)
+        flags.append(np.zeros(len(words.starts), dtype=bool))
+        flags[-1][begin[is_set(bits, cell)]] = True
+    return piece, flags
+
+
+def frequent_cells(docs: DataFrame, least: int) -> list[np.ndarray]:
+    """For runs of two and three words, a bit map of the sketch cells that count ``least`` of them in all languages together."""
+    maps: list[np.ndarray] = []
+    for size in range(2, LONGEST + 1):
+        known = docs.sparkSession.sparkContext.broadcast(maps)
+
+        def sketch(batches: Iterator[pa.RecordBatch], size: int = size, known: Broadcast = known) -> Iterator[pa.RecordBatch]:
+            held: list[np.ndarray] = []
+
+            def told() -> pa.RecordBatch:
+                cell, n = np.unique(np.concatenate(held), return_counts=True)
+                return pa.RecordBatch.from_arrays([pa.array(cell), pa.array(np.minimum(n, least).astype(np.int32))], names=["cell", "n"])
+
+            for batch in text_chunks(batches):
+                words = split_words(batch.column("text"), lower=True, between=_BETWEEN_WORDS)
+                piece, flags = maybe_frequent(words, known.value)
+                held.append(candidates(words, piece, flags[-1], size)[1].astype(np.int32))
+                if sum(map(len, held)) >= TOLD_CELLS:
+                    yield told()
+                    held = []
+            if held:
+                yield told()
+
+        counted = docs.select("text").mapInArrow(sketch, "cell int, n int").groupBy("cell").agg(F.sum("n").alias("n"))
+        maps = [*maps, bit_map(counted.where(F.col("n") >= least), F.col("cell").cast("long"))]
+    return maps
+
+
+def told_runs(words: pa.Array, languages: pa.Array, flags: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Counts of the runs of one word, two words and so on that start at the words marked in ``flags``."""
+    for at in range(0, len(words), TOLD_WORDS):
+        # Runs that start in this part may reach into the next one.
+        size_of_part = min(TOLD_WORDS, len(words) - at)
+        encoded, spoken = (x.slice(at, size_of_part + LONGEST - 1).dictionary_encode() for x in (words, languages))
+        kinds = len(encoded.dictionary)
+        distinct, code = np.unique(spoken.indices.to_numpy().astype(np.int64) * kinds + encoded.indices.to_numpy(), return_inverse=True)
+        names = encoded.dictionary.take(pa.array(distinct % kinds))
+        run = np.zeros(size_of_part, dtype=np.int64)
+        for size, starts in enumerate(flags, 1):
+            run = run << CODE_BITS | np.pad(code[size - 1 :], (0, size))[:size_of_part]
+            runs, n = np.unique(run[starts[at : at + size_of_part]], return_counts=True)
+            parts = [pa.array(runs >> (CODE_BITS * (size - 1 - i)) & ((1 << CODE_BITS) - 1)) for i in range(size)]
+            phrase = pc.binary_join_element_wise(*(names.take(part) for part in parts), " ")
+            language = spoken.dictionary.take(pa.array(distinct[parts[0].to_numpy()] // kinds))
+            yield pa.RecordBatch.from_arrays([language, phrase, pa.array(np.full(len(runs), size, dtype=np.int32)), pa.array(n)], names=["lang", "phrase", "size", "n"])
+
+
+def run_counts(docs: DataFrame, least: int) -> DataFrame:
+    """(lang, phrase, size, n): how often each word, and each run of two or three words, occurs within a piece.
+
+    Longer runs may be missing if they occur fewer than ``least`` times.
+    """
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_cells(docs, least))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = _Runs()
+        held: list[tuple[pa.Array, pa.Array, list[np.ndarray]]] = []
+
+        def told() -> Iterator[pa.RecordBatch]:
+            words, languages, flags = zip(*held, strict=True)
+            return told_runs(pa.concat_arrays(words), pa.concat_arrays(languages), [np.concatenate(x) for x in zip(*flags, strict=True)])
+
         for batch in text_chunks(batches):
-            runs.add(batch.column("lang"), batch.column("text"))
-            if runs.full():
-                yield from runs.told()
-                runs = _Runs()
-        if runs.n:
-            yield from runs.told()
+            words = split_words(batch.column("text"), lower=True, between=_BETWEEN_WORDS)
+            bounds = np.concatenate([[0], np.cumsum(words.ends - words.starts)]).astype(np.int32)
+            letters = pa.py_buffer(words.data[~_BETWEEN_WORDS[words.data]])
+            texts = pa.StringArray.from_buffers(len(words.starts), pa.py_buffer(bounds), letters)
+            held.append((texts, batch.column("lang").take(pa.array(words.text_of_word())), maybe_frequent(words, frequent.value)[1]))
+            if sum(len(texts) for texts, _, _ in held) >= TOLD_WORDS:
+                yield from told()
+                held = []
+        if held:
+            yield from told()
 
     told = docs.select("lang", "text").mapInArrow(count, "lang string, phrase string, size int, n long")
     return told.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
@@ -121,7 +147,7 @@ def collocations(docs: DataFrame, least: int = 10, covered: int = 50, best: int
     language) and score. Repeated rows count each time, other columns are
     ignored, and an empty table gives no rows.
     """
-    counts = run_counts(docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text"))
+    counts = run_counts(docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text"), least)
     counts = staged(counts.where((F.col("n") >= least) | (F.col("size") == 1)), "runs")
     totals = counts.where("size = 1").groupBy("lang").agg(F.sum("n").alias("total"))
     words = F.split("phrase", " ")

@@ -129,9 +129,9 @@ def brute_force_collocations(docs: list[tuple], least: int, best: int) -> list[t
     return out
 
 
-@pytest.mark.parametrize("told", [collocations.TOLD_RUNS, 50])
+@pytest.mark.parametrize("told", [collocations.TOLD_WORDS, 50])
 def test_collocations_equal_counting(spark, docs, monkeypatch, told):
-    monkeypatch.setattr(collocations, "TOLD_RUNS", told)
+    monkeypatch.setattr(collocations, "TOLD_WORDS", told)
     for least, best in ((10, 2000), (2, 15)):
         out = collocations.collocations(spark.createDataFrame(docs, DOCS).repartition(3), least=least, best=best)
         expected = brute_force_collocations(docs, least, best)
