@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from accesslens.functions import hour_start
@@ -70,6 +70,9 @@ def kmeans_fixed_point(spark: SparkSession, points: DataFrame, k: int = 4, seed:
     k_eff = min(k, n)
     if k_eff == 0:
         return pts.withColumn("cluster", F.lit(None).cast("int")).withColumn("_d2", F.lit(None).cast("double")), []
+    profiles = [list(r) for r in pts.select(*FEATURES).distinct().limit(k_eff).collect()]
+    if len(profiles) < k_eff:
+        return _one_cluster_per_profile(pts, profiles, k_eff)
     vec = VectorAssembler(inputCols=list(FEATURES), outputCol="_v").transform(pts)
     model = KMeans(k=k_eff, seed=seed, featuresCol="_v", maxIter=50).fit(vec)
     centroids = [list(map(float, c)) for c in model.clusterCenters()]
@@ -98,6 +101,19 @@ def kmeans_fixed_point(spark: SparkSession, points: DataFrame, k: int = 4, seed:
     raise RuntimeError(f"k-means did not reach a fixed point in {max_rounds} rounds")
 
 
+def _one_cluster_per_profile(points: DataFrame, profiles: list[list[float]], k: int) -> tuple[DataFrame, list[list[float]]]:
+    """Clusters for fewer than ``k`` different profiles: one each, and the spare
+    ones go to single accounts that share their profile with another."""
+    profiles = sorted(profiles)
+    rank = F.row_number().over(Window.partitionBy(*FEATURES).orderBy("account"))
+    alone = points.withColumn("_rank", rank).where("_rank > 1").orderBy("account").limit(k - len(profiles)).select("account", *FEATURES).collect()
+    spare = F.lit(None).cast("int")
+    for i, row in enumerate(alone, len(profiles)):
+        spare = F.when(F.col("account") == row["account"], F.lit(i)).otherwise(spare)
+    assigned = _assign(points, profiles).withColumn("cluster", F.coalesce(spare, "cluster"))
+    return assigned, profiles + [[row[f] for f in FEATURES] for row in alone]
+
+
 def account_traffic_clusters(spark: SparkSession, records: DataFrame, k: int = 4) -> DataFrame:
     """Cluster of each account by traffic profile, with its cluster's centroid
     coordinates and the account's Euclidean distance to that centroid."""

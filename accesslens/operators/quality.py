@@ -136,24 +136,6 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_malformed_lines(lines: DataFrame) -> DataFrame:
-    """Non-blank raw lines with reason 'not_json', 'not_object', 'bad_type',
-    'no_time' or 'ok', and whether the file sits outside the layout."""
-    return (
-        classify_lines(lines)
-        .where(F.col("reason") != "blank")
-        .select("container", "blob_path", "line_no", "reason", "outside_layout")
-    )
-
-
-def split_quarantine(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(quarantined lines with their text, good lines inside the layout)."""
-    c = classify_lines(lines).where(F.col("reason") != "blank")
-    bad = c.where(F.col("reason") != "ok").select("container", "blob_path", "line_no", "reason", "line")
-    good = c.where((F.col("reason") == "ok") & ~F.col("outside_layout")).select("container", "blob_path", "line_no", "line")
-    return bad, good
-
-
 def infer_log_schema(lines: DataFrame) -> DataFrame:
     """Field paths of JSON-object lines with the JSON kinds seen and the
     number of lines carrying each path. Per-line facts come from a batched

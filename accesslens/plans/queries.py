@@ -9,13 +9,16 @@ the most requests.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.operators import callers, costs, errors, latency, level_shifts, object_usage, objects, provenance, quality, share_queries, traffic
+from accesslens.operators.enrich import to_share_table
+from accesslens.operators.normalize import mask_by_category
 from accesslens.session import apply_job_settings, scratch_dir
+from accesslens.sources.raw_logs import line_records
 from accesslens.sources.tables import read_table as _read_table
 
 
@@ -119,15 +122,6 @@ def dedupe_records(spark: SparkSession, tables_dir: str, path: str | None = None
     return quality.dedupe_summary(deduped)
 
 
-def quarantine_lines(spark: SparkSession, tables_dir: str, quarantine_path: str) -> DataFrame:
-    """Write every raw line that fails validation, with its text and reason,
-    as Parquet at ``quarantine_path``; return the good lines inside the
-    request-log layout, ready for ingest."""
-    bad, good = quality.split_quarantine(read_table(spark, tables_dir, "log_lines"))
-    bad.write.mode("overwrite").parquet(quarantine_path)
-    return good
-
-
 def late_filed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per share by lag (hours from the record's own hour to the hour folder it was filed
     under), lag 0 left out."""
@@ -156,10 +150,23 @@ def masked_field_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.masked_field_losses(records(spark, tables_dir))
 
 
-def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Non-blank raw lines with reason 'not_json', 'not_object', 'bad_type', 'no_time' or 'ok', and
-    whether the file sits outside the layout."""
-    return quality.quarantine_malformed_lines(read_table(spark, tables_dir, "log_lines"))
+def quarantine_malformed_lines(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None, accepted_path: str | None = None) -> DataFrame:
+    """Validate the raw lines: bad ones are set aside, good ones inside the layout go through the ingest.
+
+    Bad lines are written with their text and reason as Parquet at
+    ``quarantine_path``, and the share table rows of the good ones at
+    ``accepted_path``; both are new folders in the shared scratch space by
+    default. Returns the verdict on every line that is not blank: 'not_json',
+    'not_object', 'bad_type', 'no_time' or 'ok', and whether its file sits
+    outside the layout.
+    """
+    judged = _new_folder(spark, "judged")
+    quality.classify_lines(read_table(spark, tables_dir, "log_lines")).where("reason <> 'blank'").write.parquet(judged)
+    lines = spark.read.parquet(judged)
+    lines.where("reason <> 'ok'").drop("outside_layout").write.parquet(quarantine_path or _new_folder(spark, "quarantine"))
+    good = lines.where("reason = 'ok' and not outside_layout").select(F.col("line").alias("value"), F.struct(F.col("blob_path").alias("file_path")).alias("_metadata"))
+    to_share_table(mask_by_category(line_records(good))).write.parquet(accepted_path or _new_folder(spark, "accepted"))
+    return lines.select("container", "blob_path", "line_no", "reason", "outside_layout")
 
 
 def infer_log_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -613,3 +620,8 @@ def traffic_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 def account_review(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each account does worse than the others: errors, throttling, listings, small reads and latency."""
     return traffic.account_review(records(spark, tables_dir))
+
+
+def before_after_comparison(spark: SparkSession, tables_dir: str, day: date = date(2026, 3, 16), days: int = 14) -> DataFrame:
+    """Volume, errors and duration per account and operation in the ``days`` before and after a change on ``day``."""
+    return traffic.before_after_comparison(records(spark, tables_dir), day, days)

@@ -356,13 +356,39 @@ def test_deduplicated_table_and_quarantine_table(spark, tables, tmp_dir):
     con = duck(tables)
     assert deduped.columns == [d[0] for d in con.execute("SELECT * FROM access_records LIMIT 0").description]
     assert deduped.count() == con.execute("SELECT count(*) FROM (SELECT DISTINCT * FROM access_records)").fetchone()[0]
-    good = q.quarantine_lines(spark, tables, os.path.join(tmp_dir, "quarantine"))
+    q.quarantine_malformed_lines(spark, tables, os.path.join(tmp_dir, "quarantine"), os.path.join(tmp_dir, "accepted"))
+    good = spark.read.parquet(os.path.join(tmp_dir, "accepted"))
     bad = spark.read.parquet(os.path.join(tmp_dir, "quarantine"))
     reasons = collections.Counter(classify_text(r["line"]) for r in _lines(tables))
     assert bad.count() == sum(n for k, n in reasons.items() if k not in ("ok", "blank"))
     assert bad.where("line IS NULL").count() == 0
     expected_good = sum(1 for r in _lines(tables) if classify_text(r["line"]) == "ok" and LAYOUT.fullmatch(r["blob_path"]))
     assert good.count() == expected_good
+    assert good.where("time IS NULL").count() == 0 and "hour" in good.columns
+
+
+def test_equal_accounts_fill_all_clusters(spark):
+    from accesslens.operators.models import kmeans_fixed_point
+
+    rows = [("a", *[0.5] * 5), ("b", *[0.5] * 5), ("c", *[0.5] * 5), ("d", *[0.1] * 5)]
+    points = spark.createDataFrame(rows, "account string, " + ", ".join(f"{f} double" for f in FEATURES))
+    for k, sizes in ((2, [1, 3]), (3, [1, 1, 2]), (4, [1, 1, 1, 1]), (9, [1, 1, 1, 1])):
+        assigned, centroids = kmeans_fixed_point(spark, points, k)
+        found = assigned.collect()
+        assert sorted(collections.Counter(r.cluster for r in found).values()) == sizes
+        assert all(centroids[r.cluster] == pytest.approx([r[f] for f in FEATURES]) for r in found)
+
+
+def test_requests_without_a_time_are_sorted_by_several_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from accesslens.operators.share_queries import sort_by_time
+
+    names = ("blob_path", "time", "callerIpAddress", "correlationId", "operationName", "statusCode", "uri")
+    rows = spark.range(1_000_000).select(F.lit("c").alias("container"), F.lit(1).cast("long").alias("durationMs"), *(F.lit(None).cast("string").alias(n) for n in names))
+    ordered = sort_by_time(spark, rows, "c").withColumn("task", F.spark_partition_id())
+    assert ordered.agg(F.min("seq"), F.max("seq"), F.countDistinct("seq")).first()[:] == (1, 1_000_000, 1_000_000)
+    assert ordered.groupBy("task").count().agg(F.max("count")).first()[0] < 700_000
 
 
 def test_latency_model_with_constant_latency(spark):
