@@ -14,7 +14,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesslens.operators import callers, costs, errors, latency, level_shifts, object_usage, objects, provenance, quality, share_queries, traffic
+from accesslens.functions import folder_day
+from accesslens.operators import callers, costs, errors, latency, level_shifts, object_usage, objects, provenance, quality, share_queries, summaries, traffic
 from accesslens.operators.enrich import to_share_table
 from accesslens.operators.normalize import mask_by_category
 from accesslens.session import apply_job_settings, scratch_dir
@@ -625,3 +626,18 @@ def account_review(spark: SparkSession, tables_dir: str) -> DataFrame:
 def before_after_comparison(spark: SparkSession, tables_dir: str, day: date = date(2026, 3, 16), days: int = 14) -> DataFrame:
     """Volume, errors and duration per account and operation in the ``days`` before and after a change on ``day``."""
     return traffic.before_after_comparison(records(spark, tables_dir), day, days)
+
+
+def hourly_traffic_summaries(
+    spark: SparkSession, tables_dir: str, cut: date = date(2026, 3, 16), start: datetime = datetime(2026, 3, 9, 22), end: datetime = datetime(2026, 3, 20, 5)
+) -> DataFrame:
+    """Traffic per account between two hours, answered from stored hourly summaries.
+
+    The summaries are first built from the files of the days before ``cut`` and
+    then updated with all others, late requests included.
+    """
+    rows, path = records(spark, tables_dir), _new_folder(spark, "summaries")
+    earlier = F.coalesce(folder_day("blob_path") < F.lit(cut), F.lit(False))
+    summaries.update_summaries(spark, rows.where(earlier), path)
+    summaries.update_summaries(spark, rows.where(~earlier), path)
+    return summaries.traffic_between(summaries.stored_summaries(spark, path), start, end)
