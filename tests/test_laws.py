@@ -367,6 +367,28 @@ def test_deduplicated_table_and_quarantine_table(spark, tables, tmp_dir):
     assert good.where("time IS NULL").count() == 0 and "hour" in good.columns
 
 
+def test_failure_model_finds_a_made_up_cause(spark):
+    """Writes of one account fail nine times in ten, everything else once in ten."""
+    from pyspark.sql import functions as F
+
+    from accesslens.operators.models import failure_probability_model
+    from tests.test_ingest import rel
+
+    bad = (F.col("id") % 4) == 0
+    rows = spark.range(4000).select(
+        F.when(bad, rel("write", 1, 5)).otherwise(rel("read", 1, 5)).alias("blob_path"),
+        F.when(bad, "PutBlob").otherwise("GetBlob").alias("operationName"),
+        F.when(F.rand(3) < F.when(bad, 0.9).otherwise(0.1), "500").otherwise("200").alias("statusCode"),
+        F.lit("2026-03-01T05:10:00Z").alias("time"),
+        F.lit(None).cast("string").alias("callerIpAddress"),
+        F.lit(None).cast("string").alias("uri"),
+        F.struct(F.lit(10).cast("long").alias("responseBodySize"), F.lit(10).cast("long").alias("requestBodySize")).alias("properties"),
+    )
+    found = {r.operationName: r for r in failure_probability_model(rows).collect()}
+    assert found["PutBlob"].predicted_failure_probability > 0.75 and found["GetBlob"].predicted_failure_probability < 0.25
+    assert found["PutBlob"].heldout_auc > 0.8
+
+
 def test_equal_accounts_fill_all_clusters(spark):
     from accesslens.operators.models import kmeans_fixed_point
 
