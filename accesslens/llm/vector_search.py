@@ -74,7 +74,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS,
 
     Both inputs hold (vec_id, embedding). Components count as floor(scale * x).
     Rows whose id or vector is NULL, or whose vector holds a NULL or non-finite
-    component, take no part. Ties go to the smaller id; fewer candidates than
+    component, take no part. Repeated query rows count once. Ties go to the smaller id; fewer candidates than
     ``k`` give fewer rows. Returns query_id, rank, vec_id and score.
     """
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
@@ -102,7 +102,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS,
 
     found = left.groupBy("shard", "block").cogroup(right.groupBy("shard", "block")).applyInPandas(search, FOUND_SCHEMA)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    # A query row that is given more than once finds every neighbour as often.
+    return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -238,3 +238,11 @@ def test_nearest_vectors_equal_all_pairs(spark):
         order = [i for i in np.lexsort((np.arange(300), -score)) if i != q][:5]
         expected += [(q, rank, int(i), int(score[i])) for rank, i in enumerate(order, 1)]
     assert sorted(map(tuple, out)) == expected
+
+
+def test_repeated_query_rows_count_once(spark):
+    rows = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(12)], "vec_id long, embedding array<float>")
+    once = rows.where("vec_id = 3")
+    found = vector_search.nearest_vectors(rows, once.union(once)).orderBy("rank").collect()
+    assert [(r["rank"], r["vec_id"]) for r in found] == [(1, 11), (2, 10), (3, 9), (4, 8), (5, 7)]
+    assert vector_search.nearest_vectors(rows.limit(0), rows.limit(0)).collect() == []
