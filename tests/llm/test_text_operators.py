@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -193,6 +195,43 @@ def test_secrets_that_overlap_numbers_or_are_short(spark):
     assert clean == {1: "token = [SECRET] end", 2: "password: [SECRET]. Next", 3: rows[2][1]}
 
 
+def test_stored_spans_equal_plain_patterns(spark, tmp_path):
+    # Addresses and numbers are made up for the test.
+    parts = ["é a.b@c.example", "1.2.3.4", "1.2.3.400", "4111 1111 1111 1111", "4111 1111 1111 1112", "+49 (151) 234-5678", "x@y", "+1 2", "word", "007.1.1.1.5"]
+    draw = random.Random(3)
+    rows = [(i, " ".join(draw.choice(parts) for _ in range(n)), None, None) for i, n in enumerate([1, 2, 5, 40, 129, 3000])]
+    rows += [rows[2], (6, None, None, None), (7, "", None, None)]
+    frame(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+
+    def luhn(value):
+        digits = [int(c) for c in value if c.isdigit()][::-1]
+        return 14 <= len(digits) <= 19 and sum(sum(divmod(d * (1 + i % 2), 10)) for i, d in enumerate(digits)) % 10 == 0
+
+    valid = {
+        "email": lambda v: True, "ip": lambda v: all(int(x) < 256 for x in v.split(".")), "card": luhn,
+        "phone": lambda v: 10 <= sum(c.isdigit() for c in v) <= 15,
+    }
+    expected = {}
+    for i, text, *_ in rows:
+        spans = [(m.start(), k, m.end(), kind) for k, kind in enumerate(valid) for m in re.finditer(personal_data.PATTERNS[kind], text or "") if valid[kind](m[0])]
+        listed = ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in sorted(spans))
+        expected[i] = (*(sum(s[3] == kind for s in spans) for kind in valid), hashlib.sha256(listed.encode()).hexdigest())
+    out = personal_data.document_spans(spark, str(tmp_path)).collect()
+    assert len(out) == len(rows)
+    assert all(tuple(r)[1:6] == expected[r["doc_id"]] for r in out)
+
+
+def test_a_text_with_very_many_addresses(spark):
+    n = 20_000
+    text = "".join(f"é u{i}@mail.example, " for i in range(n))
+    clean = personal_data.redact_personal_data(frame(spark, [(1, text, None, None)])).first()["text"]
+    assert clean == "é [EMAIL], " * n
+
+
+def test_no_documents_have_no_personal_data(spark):
+    assert personal_data.redact_personal_data(frame(spark, [])).count() == 0
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     page = lambda text: f"<html><body><div>Site line</div>{text}</body></html>"
     own = "".join(f"<p>Paragraph {i} of the only text on this page</p>" for i in range(9))
