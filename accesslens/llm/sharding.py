@@ -63,23 +63,24 @@ def ring_plan(counts: dict[int, int], shards: int, slack: float = 0.0) -> list[t
 
 
 def assign_shards(rows: DataFrame, key: list[str], shards: int = SHARDS, slack: float = 0.0) -> DataFrame:
-    """Add ``shard`` and a gapless ``slot`` inside it to the ``key`` columns of each row.
+    """The ``key`` columns of each row with its ``shard`` and a gapless ``slot`` inside it.
 
     Equal rows are dealt out one by one, so many copies of a row cannot fill a
-    shard; NULLs are ordinary values. An empty table gives an empty result.
+    shard; NULLs are ordinary values. An empty table gives an empty result. Key
+    columns may have any name; those named shard or slot are replaced by the new ones.
     """
     # Copies of a row are counted before the shuffle and are laid out again at the end.
-    distinct = rows.groupBy(*key).agg(F.count("*").alias("copies"))
-    distinct = staged(distinct.withColumn("point", F.xxhash64(*key)).withColumn("cell", F.pmod("point", F.lit(CELLS)).cast("int")), "ring")
+    distinct = rows.groupBy(F.struct(*key).alias("row")).agg(F.count("*").alias("copies"))
+    distinct = staged(distinct.withColumn("point", F.xxhash64("row")).withColumn("cell", F.pmod("point", F.lit(CELLS)).cast("int")), "ring")
     counts = {r["cell"]: r["n"] for r in distinct.groupBy("cell").agg(F.sum("copies").alias("n")).collect()}
     plan = F.broadcast(rows.sparkSession.createDataFrame(ring_plan(counts, shards, slack), PLAN_SCHEMA))
-    in_cell = Window.partitionBy("cell").orderBy("point", *key)
+    in_cell = Window.partitionBy("cell").orderBy("point", "row")
     ranked = distinct.withColumn("until", F.sum("copies").over(in_cell.rowsBetween(Window.unboundedPreceding, 0)))
     held = ranked.join(plan, "cell").where((F.col("until") > F.col("first")) & (F.col("until") - F.col("copies") < F.col("last")))
     begin = F.greatest(F.col("until") - F.col("copies"), "first")
-    return held.select(
-        *key, "shard", F.explode(F.sequence(begin, F.least("until", "last") - 1)).alias("rank"), "first", "slot"
-    ).select(*key, "shard", (F.col("slot") + F.col("rank") - F.col("first")).alias("slot"))
+    dealt = held.select("row", "shard", F.explode(F.sequence(begin, F.least("until", "last") - 1)).alias("rank"), "first", "slot")
+    kept = [F.col("row")[k].alias(k) for k in key if k not in ("shard", "slot")]
+    return dealt.select(*kept, "shard", (F.col("slot") + F.col("rank") - F.col("first")).alias("slot"))
 
 
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -91,6 +91,18 @@ def test_shards_are_balanced_and_gapless(spark, empty):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_key_columns_may_have_any_name(spark):
+    rows = [(i % 9, None if i % 4 else i, i, i % 2) for i in range(100)]
+    names = ["copies", "first", "cell", "point"]
+    docs = spark.createDataFrame(rows, "copies long, first long, cell long, point long")
+    out = sharding.assign_shards(docs, names, shards=3)
+    assert out.columns == [*names, "shard", "slot"]
+    assert sorted(map(repr, (tuple(r)[:4] for r in out.collect()))) == sorted(map(repr, rows))
+    assert sharding.assign_shards(docs.limit(0), names).count() == 0
+    renamed = docs.withColumnsRenamed({"copies": "shard", "first": "slot"})
+    assert {r["shard"] for r in sharding.assign_shards(renamed, renamed.columns, shards=3).collect()} == {0, 1, 2}
+
+
 def test_a_new_shard_moves_few_rows_with_slack():
     counts = {c: 50 for c in range(sharding.CELLS)}
     where = lambda n: {(c, r): s for c, a, b, s, _ in sharding.ring_plan(counts, n, slack=0.25) for r in range(a, b)}
