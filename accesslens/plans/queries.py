@@ -347,6 +347,11 @@ def caller_sessions(spark: SparkSession, tables_dir: str, gap_minutes: float = c
     return callers.caller_sessions(records(spark, tables_dir), gap_minutes)
 
 
+def frequent_operation_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of two or three operations that callers often make, and how surely the last one follows."""
+    return callers.frequent_operation_sequences(records(spark, tables_dir))
+
+
 def new_callers_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Addresses seen for the first time per account and UTC day, and all their requests on that day."""
     return callers.new_callers_by_day(records(spark, tables_dir))

@@ -7,6 +7,7 @@ from __future__ import annotations
 import os
 
 from accesslens.plans import queries as q
+from accesslens.session import session_conf
 
 
 def _plan(df) -> str:
@@ -37,6 +38,17 @@ def test_duplicates_combine_map_side(spark, sf001):
     assert plan.count("partial_count") + plan.count("HashAggregate") >= 4
 
 
+def test_time_and_object_filters_reach_the_scan(spark, sf001):
+    with session_conf(spark, "spark.sql.maxMetadataStringLength", "10000"):
+        assert "GreaterThanOrEqual(time,2026-03-09)" in _plan(q.requests_in_time_range(spark, sf001))
+        assert "StringStartsWith(uri," in _plan(q.object_access_history(spark, sf001))
+
+
+def test_operation_sequences_shuffle_requests_once(spark, sf001):
+    plan = _plan(q.frequent_operation_sequences(spark, sf001)).split("== Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning(account") == 1
+
+
 def test_hour_merge_prunes_the_table_scan(spark, tmp_dir):
     from accesslens.plans.ingest import ingest_share, rows_of_touched_hours, share_rows
     from accesslens.plans.tables import open_table
