@@ -13,6 +13,7 @@ import json
 import sys
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ KINDS = ("string", "integer", "number", "boolean", "object", "array", "null")
 # Line classification, first that applies.
 REASONS = ("not_json", "not_object", "bad_type", "no_time", "ok")
 
+# Lines whose fields are held as Python objects at once.
+PARSED_LINES = 200
+
 # Integer fields of a request line: top-level and inside ``properties``.
 INTEGER_FIELDS = ("durationMs",)
 INTEGER_PROPERTIES = ("responseBodySize", "serverLatencyMs")
@@ -133,10 +137,16 @@ FIELD_KINDS_TYPE = T.ArrayType(
 )
 
 
-@F.pandas_udf(FIELD_KINDS_TYPE)
-def line_field_kinds(lines: pd.Series) -> pd.Series:
-    """Arrow-batched ``field_kinds_of_text``."""
-    return lines.map(field_kinds_of_text)
+@F.arrow_udf(FIELD_KINDS_TYPE)
+def line_field_kinds(lines: pa.Array) -> pa.Array:
+    """Arrow-batched ``field_kinds_of_text``.
+
+    Only a few lines at a time are held as Python objects, which take many
+    times the memory of their Arrow form.
+    """
+    kind = pa.list_(pa.struct([("field", pa.string()), ("kind", pa.string())]))
+    starts = range(0, max(len(lines), 1), PARSED_LINES)
+    return pa.concat_arrays([pa.array(map(field_kinds_of_text, lines.slice(at, PARSED_LINES).to_pylist()), type=kind) for at in starts])
 
 
 # Ship this module's code with the UDFs, so Python workers need no installed

@@ -213,3 +213,21 @@ def test_field_kinds():
     }
     assert field_kinds_of_text("[1]") is None
     assert field_kinds_of_text("{bad") is None
+
+
+def test_field_kinds_of_many_lines_need_little_memory():
+    import json
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from accesslens.functions.json_lines import line_field_kinds
+
+    line = json.dumps({f"field{i}": i for i in range(20)})
+    lines = pa.array([line, None, "[1]"] * 2000)
+    tracemalloc.start()
+    found = line_field_kinds.func(lines)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.to_pylist()[-3:] == [field_kinds_of_text(line), None, None] and len(found) == len(lines)
+    assert peak < 2_000_000
