@@ -38,7 +38,6 @@ CUE = r"(?i)(?:token|passw(?:or)?d|secret|api.?key|credential)\W{1,5}$"
 ASSIGNED = r"(?i)(?:token|passw(?:or)?d|secret|api.?key|credential)(?=\W{0,4}[:=])\W{1,5}(?<![^\s\"':=])((?![a-z0-9_/+-]{12})(?=[^\s0-9]*[0-9])[^\s\"'<>,;()]{3,}[^\s\"'<>,;().:?])"
 CONTEXT_CHARS = 24
 BLOCK_ITEMS = 128
-TRAINING_CANDIDATES = 20_000  # at most
 FALSE_SHARE = 0.001  # of plain words may pass the calibrated threshold
 FEATURES = ["length", "digits", "capitals", "hexadecimal", "switches", "assigned", "cued"]
 
@@ -193,26 +192,25 @@ def tree_expression(model: GBTClassificationModel) -> Callable[[Column], Column]
 
 
 def train_secret_filter(texts: DataFrame) -> Callable[[Column], Column]:
-    """A condition on candidates that marks secrets, learned from the candidates of ``texts``.
+    """A condition on candidates that marks secrets, learned from all candidates of ``texts``.
 
     Without positive or without negative candidates, the words before a candidate decide.
     """
-    # Texts with a cue are rare, so that all of them are looked at; others only supply plain words.
-    cued = texts.where(F.col("text").rlike(r"(?i)(?:token|passw(?:or)?d|secret|api.?key|credential)\W{1,5}[A-Za-z0-9]{12}"))
-    checked = cued.select("text", checked_spans(F.col("text")).alias("checked"))
+    possible = texts.where(F.col("text").rlike(CANDIDATE) | F.col("text").rlike(ASSIGNED))
+    checked = possible.select("text", checked_spans(F.col("text")).alias("checked"))
     found = checked.select(F.explode(candidates(F.col("text"), F.col("checked"))).alias("span")).select("span.*")
     label = F.when((F.col("cued") == 1) & F.col("value").rlike("[0-9]"), 1.0).when(~F.col("value").rlike("[0-9]") & (F.col("cued") == 0), 0.0)
-    labelled = found.withColumn("label", label).where("label is not null")
-    sample = staged(labelled.withColumn("order", F.xxhash64("value", "start")).orderBy("order").limit(TRAINING_CANDIDATES).drop("order"), "candidates")
+    labelled = found.select(*FEATURES, label.alias("label"), (F.pmod(F.xxhash64("value"), F.lit(4)) == 0).alias("held_out")).where("label is not null")
+    # Words look much alike, so that candidates with the same features make one row with their number as its weight.
+    counted = staged(labelled.groupBy(*FEATURES, "label", "held_out").agg(F.count("*").cast("double").alias("weight")), "candidates")
     told = lambda span: (span["cued"] == 1) & span["value"].rlike("[0-9]")
-    if sample.select("label").distinct().count() < 2:
+    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(counted.where("not held_out"))
+    if rows.select("label").distinct().count() < 2:
         return told
-    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(sample)
-    held_out = F.pmod(F.xxhash64("value"), F.lit(4)) == 0
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=5).fit(rows.where(~held_out).select("features", "label"))
+    model = GBTClassifier(maxIter=8, maxDepth=3, seed=5, weightCol="weight").fit(rows.select("features", "label", "weight"))
     margin = tree_expression(model)
-    judged = sample.where(held_out & (F.col("label") == 0)).select(margin(F.struct(*FEATURES)).alias("margin"))
-    limit = judged.agg(F.percentile_approx("margin", 1 - FALSE_SHARE, 10_000)).first()[0]
+    judged = counted.where("held_out and label = 0").select(margin(F.struct(*FEATURES)).alias("margin"), F.col("weight").cast("long").alias("weight"))
+    limit = judged.agg(F.percentile("margin", 1 - FALSE_SHARE, F.col("weight"))).first()[0]
     threshold = max(0.0, limit or 0.0)
     return lambda span: told(span) | (margin(span) > threshold)
 

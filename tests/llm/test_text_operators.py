@@ -187,6 +187,17 @@ def test_personal_data(spark):
     assert found[1][0] == (7, 20) and found[2] == found[3] == found[4] == []
 
 
+def test_secrets_are_learned_from_texts_without_cue_words_too(spark):
+    # All keys are made up for the test. The texts with a cue word hold no plain word that is long enough to learn from.
+    keys = ["".join("k7Qz2mX9w4Lp8sD1vB6n"[(i * 7 + j * 3) % 20] for j in range(12 + i % 8)) for i in range(40)]
+    plain = [a + b for a in ("communication", "straightforward", "understanding") for b in ("", "s", "ly", "ness", "less")]
+    rows = [(i, f"token = {key}", None, None) for i, key in enumerate(keys)] + [(100 + i, f"a {word} of it", None, None) for i, word in enumerate(plain)]
+    rows.append((200, "found m4Kx81Tq7Zp2Vw in a file", None, None))
+    clean = {r["doc_id"]: r["text"] for r in personal_data.redact_personal_data(frame(spark, rows)).collect()}
+    assert clean[200] == "found [SECRET] in a file"
+    assert all(clean[100 + i] == f"a {word} of it" for i, word in enumerate(plain))
+
+
 def test_secrets_that_overlap_numbers_or_are_short(spark):
     # The token, which holds a valid card number, and the password are made up for the test.
     token = "ab4111111111111111cdef00a1b2c3d4e5f6a7b8"
