@@ -147,3 +147,14 @@ def test_old_files_that_arrive_late_are_taken(spark, tmp_dir):
     os.utime(os.path.join(root, rel("read", 1, 2)), (ten_days_ago, ten_days_ago))
     start_share_ingest(spark, root, table, state).awaitTermination()
     assert read_streamed_table(spark, table).count() == 2
+
+
+def test_many_small_files_arrive_in_few_batches_and_files(spark, tmp_dir):
+    landing, table, ckpt = (os.path.join(tmp_dir, x) for x in ("landing", "table", "ckpt"))
+    for i in range(60):
+        write_file(landing, rel("read", 1 + i % 2, 5, f"f{i}.json"), [record(f"2026-03-0{1 + i % 2}T05:10:{i:02d}Z", "ReadFile")] * 2)
+    size = sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(landing) for f in files)
+    ingest_stream.ingest_arrived_files(spark, landing, table, ckpt, batch_bytes=size // 2 + 1000)
+    assert len([f for f in os.listdir(os.path.join(ckpt, "commits")) if f.isdigit()]) == 2
+    assert ingest_stream.read_streamed_table(spark, table).count() == 120
+    assert len(spark.read.parquet(table).inputFiles()) <= 4
