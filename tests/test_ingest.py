@@ -367,3 +367,18 @@ def test_shares_with_one_table_name_are_reported(spark, tmp_dir):
         write_file(roots[name], rel("read", 1, 1), [record("2026-03-01T01:00:00Z", "GetBlob")])
     out, failures = ingest_all_shares(spark, roots, os.path.join(tmp_dir, "tables"))
     assert set(failures) == {"a.b", "a-b"} and out.count() == 1
+
+
+def test_a_merge_reads_new_files_once(spark, tmp_dir, monkeypatch):
+    old, new = os.path.join(tmp_dir, "old"), os.path.join(tmp_dir, "new")
+    write_file(old, rel("read", 1, 1), [record("2026-03-01T01:00:00Z", "GetBlob")])
+    write_file(new, rel("read", 1, 1, "g.json"), [record("2026-03-01T01:30:00Z", "GetBlob")])
+    ingest_share(spark, old, "t_merge_once", os.path.join(tmp_dir, "table"))
+    touched = ingest_plans.rows_of_touched_hours
+
+    def after_the_files_are_gone(*args):
+        os.remove(os.path.join(new, rel("read", 1, 1, "g.json")))
+        return touched(*args)
+
+    monkeypatch.setattr(ingest_plans, "rows_of_touched_hours", after_the_files_are_gone)
+    assert refresh_changed_hours(spark, new, "t_merge_once").count() == 2
