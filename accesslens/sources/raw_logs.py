@@ -34,6 +34,7 @@ CORRUPT = "_corrupt_record"
 COMPLETE = "line is complete"
 PARSED_LINE = T.StructType([T.StructField("records", T.ArrayType(RAW_RECORD)), T.StructField(COMPLETE, T.IntegerType())])
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+INFERRED_JSON = {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
 
 # Estimated cost of opening a file, in bytes, when packing raw log files into
 # scan tasks. Diagnostic logs are many small hourly blobs; the 4 MiB default
@@ -71,7 +72,7 @@ def scan_logs(
     spark: SparkSession,
     root: str | list[str],
     categories: Iterable[str] = CATEGORIES,
-    infer: bool = False,
+    infer: bool | T.StructType = False,
 ) -> DataFrame:
     """Read the request-log files of one share.
 
@@ -80,6 +81,8 @@ def scan_logs(
     asked for are left out; a category without files simply gives no rows, a
     missing share root is an error. With ``infer`` the field types are
     discovered from the data instead of the fixed schema (an extra pass).
+    Types that ``infer_types`` found earlier may be given instead, to read a
+    share in several scans with the same columns.
 
     ``root`` may also be a list of roots, e.g. separate landing folders.
     """
@@ -97,13 +100,30 @@ def scan_logs(
         session_conf(spark, "spark.sql.sources.parallelPartitionDiscovery.threshold", "1"),
         session_conf(spark, "spark.sql.sources.ignoreDataLocality", "true"),
     ):
-        if infer:
-            found = tag_lines(reader.options(columnNameOfCorruptRecord=CORRUPT, allowSingleQuotes="false").json(paths))
+        if infer is not False:
+            found = tag_lines(reader.json(paths, schema=None if infer is True else infer, **INFERRED_JSON))
         else:
             found = line_records(reader.text(paths).select("value", "_metadata"))
     return found.where(F.col("category").isin(*wanted))
 
 
+def raw_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The text lines (``value``) of all log files of a share, as they are."""
+    paths = account_roots(spark, root, CATEGORIES)
+    if not paths:
+        return spark.createDataFrame([], "value string")
+    with (
+        session_conf(spark, "spark.sql.sources.parallelPartitionDiscovery.threshold", "1"),
+        session_conf(spark, "spark.sql.sources.ignoreDataLocality", "true"),
+    ):
+        return spark.read.option("recursiveFileLookup", "true").text(paths)
+
+
+def infer_types(spark: SparkSession, lines_path: str) -> T.StructType:
+    """The field types of an inferred scan over the log lines in the text files at ``lines_path``."""
+    return spark.read.json(lines_path, **INFERRED_JSON).schema
+
+
 def line_records(lines: DataFrame) -> DataFrame:
     """The records of text lines (``value``, ``_metadata``), with ``category`` and ``source_file``.
 
