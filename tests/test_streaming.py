@@ -41,6 +41,18 @@ def test_incremental_ingest_survives_restarts_and_replays(spark, tmp_dir):
     assert _sorted(got.collect()) == _sorted(expected.select(*TABLE_NAMES).collect())
 
 
+def test_ingest_defined_before_the_first_arrival_takes_every_later_one(spark, tmp_dir):
+    """One definition serves all starts, also for accounts that did not exist when it was made."""
+    landing, table, ckpt = (os.path.join(tmp_dir, x) for x in ("landing", "table", "ckpt"))
+    rows = ingest_stream.streamed_share_rows(spark, landing, max_bytes_per_trigger=ingest_stream.BATCH_BYTES)
+    for path in (rel("read", 1, 5, "a.json"), rel("write", 1, 6, "b.json").replace("acct1", "acct2")):
+        write_file(landing, path, [record("2026-03-01T05:10:00Z", "GetBlob")])
+        ingest_stream.ingest_arrived_files(spark, landing, table, ckpt, rows=rows)
+    got = ingest_stream.read_streamed_table(spark, table).collect()
+    assert len(got) == 2
+    assert _sorted(got) == _sorted(share_rows(spark, landing).select(*TABLE_NAMES).collect())
+
+
 def _records_frame(spark, rows):
     schema = "container string, blob_path string, time string, statusCode string"
     return spark.createDataFrame(rows, schema)
